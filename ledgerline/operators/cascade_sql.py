@@ -4,9 +4,9 @@ Both are written as the loop they describe, a recursive query over removed
 rows, to check the single-pass Spark plans against it.
 """
 
-CASCADE_DELETE_BANKS_SQL = """
+CASCADE_DELETE_SQL = """
 with recursive removed(table_name, id) as (
-  select 'banks', id from banks where id in ({ids})
+  select '{table}', id from {table} where id in ({ids})
   union
   select c.table_name, c.id from removed r join (
     select 'bank_clients' as table_name, id, 'social_states' as parent, social_state_id as pid from bank_clients

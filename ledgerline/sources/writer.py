@@ -72,3 +72,29 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder that all executors can reach"
         )
     return value.rstrip("/")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.json(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def commit_once(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write ``tables`` under ``out`` once, then serve them from there.
+
+    The outputs are a pure function of immutable input snapshots, so a run
+    that stopped part-way is simply written again (``overwrite``), and a run
+    that finished leaves a ``_committed`` marker that makes a rerun return
+    the stored result instead of applying its requests a second time.
+    """
+    marker = os.path.join(out, "_committed")
+    if not _exists(spark, marker):
+        for name, df in tables.items():
+            write_table(df, os.path.join(out, name))
+        spark.createDataFrame([(sorted(tables),)], "tables array<string>").coalesce(1).write.mode(
+            "overwrite"
+        ).json(marker)
+    return {name: spark.read.parquet(os.path.join(out, name)) for name in tables}
