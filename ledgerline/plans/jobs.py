@@ -206,3 +206,44 @@ def open_accounts_for_social_state(
     spark: SparkSession, root: str, state_id: int = DEFAULT_STATE_ID, bank_id: int = 1
 ) -> DataFrame:
     return inserts.open_accounts_for_social_state(read_bank(spark, root), state_id, bank_id)
+
+
+# ---------------------------------------------------------------- batch plans
+
+def _out(spark: SparkSession, job: str, root: str) -> str:
+    """Output folder of a job under the cluster's shared work folder, one per input root."""
+    import hashlib
+    import os
+
+    from ledgerline.sources.writer import work_dir
+
+    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return os.path.join(work_dir(spark), "ledgerline", job, key)
+
+
+def ingest_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ledgerline.plans.ingest import ingest_requests as run
+
+    return run(spark, root, out or _out(spark, "ingest_requests", root))
+
+
+def load_bank_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ledgerline.plans.load import load_bank_tables as run
+
+    return run(spark, root, out or _out(spark, "load_bank_tables", root))
+
+
+def bank_reports_batch(
+    spark: SparkSession, root: str, out: str | None = None, city: str | None = DEFAULT_CITY
+) -> DataFrame:
+    from ledgerline.plans.reports_batch import bank_reports_batch as run
+
+    return run(spark, root, out or _out(spark, "bank_reports_batch", root), city)
+
+
+def banking_day_close(
+    spark: SparkSession, root: str, out: str | None = None, city: str | None = DEFAULT_CITY
+) -> DataFrame:
+    from ledgerline.plans.apply import banking_day_close as run
+
+    return run(spark, root, out or _out(spark, "banking_day_close", root), city)
