@@ -247,3 +247,29 @@ def banking_day_close(
     from ledgerline.plans.apply import banking_day_close as run
 
     return run(spark, root, out or _out(spark, "banking_day_close", root), city)
+
+
+# ---------------------------------------------------------------- streams
+
+def transfer_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from ledgerline.streaming.settle import transfer_stream as run
+
+    return run(spark, root, state or _out(spark, "transfer_stream", root))
+
+
+def credit_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from ledgerline.streaming.settle import credit_stream as run
+
+    return run(spark, root, state or _out(spark, "credit_stream", root))
+
+
+def adjustment_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from ledgerline.streaming.settle import adjustment_stream as run
+
+    return run(spark, root, state or _out(spark, "adjustment_stream", root))
+
+
+def transfer_volume_hourly(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from ledgerline.streaming.hourly import transfer_volume_hourly as run
+
+    return run(spark, root, state or _out(spark, "transfer_volume_hourly", root))

@@ -74,3 +74,15 @@ def test_adjustments_match_one_by_one(spark, dataset):
     norm = lambda m: {k: (None if v is None else v.normalize()) for k, v in m.items()}
     assert {r[0]: r[3] for r in rows_of(result.bank.accounts)} == norm(acct)
     assert {r[0]: r[3] for r in rows_of(result.bank.cards)} == norm(cards)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_credits_match_sql(spark, dataset):
+    from ledgerline.operators import settlement_sql as XS
+    from tests.helpers import assert_same_rows, duck_rows
+
+    root = os.path.join(data_root(), dataset)
+    bank = read_bank(spark, root)
+    reqs = read_feed(spark, root, "credit_requests")
+    assert_same_rows(rows_of(X.credit_social_state(bank, reqs).statuses), duck_rows(XS.CREDIT_SOCIAL_STATE_SQL, root))
+    assert_same_rows(rows_of(X.credit_before_after(bank, reqs)), duck_rows(XS.CREDIT_BEFORE_AFTER_SQL, root))
