@@ -66,7 +66,13 @@ def fold_transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cards[card] = new_card
             total = new_total
             statuses.append(OK)
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "status": statuses})
+        yield pd.DataFrame({
+            "seq": pdf["seq"].astype("int64"),
+            "account_id": pdf["account_id"].astype("int64"),
+            "card_id": pdf["card_id"].astype("Int64"),
+            "amount": pdf["amount"],
+            "status": statuses,
+        })
 
 
 def fold_adjustments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,4 +117,10 @@ def fold_adjustments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cards[card] = new_card
             total = new_total
             statuses.append(OK)
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "status": statuses})
+        yield pd.DataFrame({
+            "seq": pdf["seq"].astype("int64"),
+            "account_id": pdf["req_account_id"].astype("Int64"),
+            "card_id": pdf["card_id"].astype("Int64"),
+            "delta": pdf["delta"],
+            "status": statuses,
+        })

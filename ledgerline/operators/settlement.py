@@ -26,7 +26,8 @@ NO_SUCH_SOCIAL_STATE = "no_such_social_state"
 INVALID_AMOUNT = "invalid_amount"
 INVALID_TARGET = "invalid_target"
 
-_FOLD_SCHEMA = "seq long, status string"
+_TRANSFER_STATUS = "seq long, account_id long, card_id long, amount decimal(19,4), status string"
+_ADJUSTMENT_STATUS = "seq long, account_id long, card_id long, delta decimal(19,4), status string"
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,16 @@ def _apply_sums(table: DataFrame, sums: DataFrame, value: str = "balance") -> Da
     return joined.select(*[new.alias(c) if c == value else F.col(c) for c in table.columns])
 
 
-def _fold(pending: DataFrame, fn) -> DataFrame:
-    """Run a per-account fold over requests hash-partitioned by account, in seq order."""
+def _fold(pending: DataFrame, fn, schema: str) -> DataFrame:
+    """Run a per-account fold over requests hash-partitioned by account, in seq order.
+
+    Only the account's rows meet in one task, streamed in Arrow batches
+    after an external sort; the fold keeps one account's card balances.
+    """
     return (
         pending.repartition("account_id")
         .sortWithinPartitions("account_id", "seq")
-        .mapInPandas(fn, _FOLD_SCHEMA)
+        .mapInPandas(fn, schema)
     )
 
 
@@ -165,7 +170,8 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
             .when(F.col("account_balance").isNull() | F.col("card_balance").isNull(), OK),
         )
     )
-    decided = checked.where(F.col("_pre").isNotNull()).select("seq", F.col("_pre").alias("status"))
+    request_cols = ["seq", "account_id", "card_id", "amount"]
+    decided = checked.where(F.col("_pre").isNotNull()).select(*request_cols, F.col("_pre").alias("status"))
     pending = checked.where(F.col("_pre").isNull()).join(totals, "account_id", "left")
 
     positive = F.greatest(F.col("amount"), F.lit(0))
@@ -184,13 +190,12 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
         .where(F.col("_card_over") | F.col("_total_over"))
         .select("account_id")
     )
-    easy = pending.join(contended, "account_id", "left_anti").select("seq", F.lit(OK).alias("status"))
+    easy = pending.join(contended, "account_id", "left_anti").select(*request_cols, F.lit(OK).alias("status"))
     hard = pending.join(contended, "account_id", "left_semi").select(
         "account_id", "seq", "card_id", "amount", "card_balance", "account_balance", "cards_total"
     )
-    folded = _fold(hard, fold_transfers)
-    settled = decided.unionByName(easy).unionByName(folded)
-    statuses = reqs.join(settled, "seq", "inner").select("seq", "account_id", "card_id", "amount", "status")
+    folded = _fold(hard, fold_transfers, _TRANSFER_STATUS)
+    statuses = decided.unionByName(easy).unionByName(folded)
     return Settlement(statuses, bank.with_tables(cards=credited_cards(bank, statuses)))
 
 
@@ -279,24 +284,26 @@ def apply_balance_adjustments(bank: Bank, requests: DataFrame) -> Settlement:
             .when(is_card & (F.col("_acct_id").isNull() | F.col("card_balance").isNull()), OK),
         )
     )
-    decided = checked.where(F.col("_pre").isNotNull()).select("seq", F.col("_pre").alias("status"))
+    decided = checked.where(F.col("_pre").isNotNull()).select(
+        "seq", "account_id", "card_id", "delta", F.col("_pre").alias("status")
+    )
     totals = card_totals(bank.cards).select(F.col("account_id").alias("_target"), "cards_total")
     pending = (
         checked.where(F.col("_pre").isNull())
         .join(totals, "_target", "left")
         .select(
             F.col("_target").alias("account_id"),
+            F.col("account_id").alias("req_account_id"),
             "seq",
-            F.when(is_card, F.col("card_id")).alias("card_id"),
+            "card_id",
             "delta",
             "card_balance",
             "account_balance",
             "cards_total",
         )
     )
-    folded = _fold(pending, fold_adjustments)
-    settled = decided.unionByName(folded)
-    statuses = reqs.join(settled, "seq", "inner").select("seq", "account_id", "card_id", "delta", "status")
+    folded = _fold(pending, fold_adjustments, _ADJUSTMENT_STATUS)
+    statuses = decided.unionByName(folded)
     return Settlement(statuses, adjusted_bank(bank, statuses))
 
 
