@@ -1,4 +1,4 @@
-"""The reference reports and the account, client, bank and state summaries.
+"""The standard reports and the account, client, bank and state summaries.
 
 Every report is a pure function of a :class:`~ledgerline.sources.Bank`
 snapshot. Shared shape:
@@ -159,9 +159,10 @@ def _free_money(bank: Bank) -> DataFrame:
 def free_money(bank: Bank) -> DataFrame:
     """Distinct (client name, free money) pairs; empty when there are no cards at all.
 
-    The reference joins cards without a condition and groups the product away;
-    the only visible effect of that join is that an empty cards table empties
-    the report, which an uncorrelated EXISTS reproduces without a product.
+    The report is defined over accounts joined with the whole cards table
+    without a condition; the only visible effect of that join is that an
+    empty cards table empties the report, which an uncorrelated EXISTS
+    reproduces without building the product.
     """
     return (
         _free_money(bank)

@@ -17,7 +17,7 @@ from ledgerline.functions.money import money
 from ledgerline.sources.tables import Bank
 
 # HyperLogLog++ relative standard deviation: 1% gives 2^14 registers, so the
-# contract's 5% bound is five standard deviations away.
+# promised 5% bound is five standard deviations away.
 DISTINCT_RSD = 0.01
 # Greenwald-Khanna accuracy: rank error at most n / accuracy (0.01% of n).
 QUANTILE_ACCURACY = 10_000

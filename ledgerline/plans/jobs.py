@@ -2,9 +2,8 @@
 
 Each job reads the tables it needs from ``root`` with their declared
 schemas and returns the result as a DataFrame, leaving the action to the
-caller. Parameters default to the values the original banking script used
-in its own checks (social state 5, account 1, card 5) or to the first city
-of the shipped tables.
+caller. Parameters default to the values of the bank's routine spot checks
+(social state 5, account 1, card 5, the city Velmora).
 """
 
 from __future__ import annotations

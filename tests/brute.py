@@ -1,4 +1,4 @@
-"""Row-by-row reference implementations of the settlement rules, for tests.
+"""Row-by-row implementations of the settlement rules, for tests.
 
 They read small tables into Python and apply requests one at a time in seq
 order, exactly as the rules are stated, so the distributed jobs can be

@@ -59,7 +59,7 @@ def make_bank(spark, **rows) -> Bank:
 
 
 def seed_bank(spark) -> Bank:
-    """The five-row seed snapshot: one fixed outcome of the reference's random seeding."""
+    """The five-row seed snapshot: one fixed outcome of random seeding."""
     return make_bank(
         spark,
         social_states=[(1, "student"), (2, "pensioner"), (3, "disabled"), (4, "veteran"), (5, "worker")],
