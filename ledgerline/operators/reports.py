@@ -192,11 +192,22 @@ def balances_by_social_state(bank: Bank, state_id: int) -> DataFrame:
     )
 
 
+def _key_of(df: DataFrame, key: str, column: str, value: int) -> Column:
+    """The ``column`` of the row whose ``key`` equals ``value``, as a scalar subquery.
+
+    Filtering a second table by this value lets Parquet skip row groups
+    there too; keys are unique, so the subquery has one value at most.
+    """
+    return df.where(F.col(key) == F.lit(value)).select(F.max(column)).scalar()
+
+
 def account_cards(bank: Bank, account_id: int) -> DataFrame:
     """One account's cards beside the owner's name and the account balance."""
+    owner = _key_of(bank.accounts, "id", "client_id", account_id)
+    clients = bank.bank_clients.where(F.col("id") == owner).select(F.col("id").alias("client_id"), "full_name")
     account = (
-        _existing_accounts(bank)
-        .where(F.col("id") == F.lit(account_id))
+        bank.accounts.where(F.col("id") == F.lit(account_id))
+        .join(clients, "client_id", "inner")
         .select(F.col("id").alias("account_id"), "full_name", F.col("balance").alias("account_money"))
     )
     cards = bank.cards.where(F.col("account_id") == F.lit(account_id)).select(
@@ -212,7 +223,9 @@ def card_position(bank: Bank, card_id: int) -> DataFrame:
     card = bank.cards.where(F.col("id") == F.lit(card_id)).select(
         F.col("id").alias("card_id"), "account_id", F.col("balance").alias("card_balance")
     )
-    accounts = bank.accounts.select(F.col("id").alias("account_id"), F.col("balance").alias("account_balance"))
+    accounts = bank.accounts.where(F.col("id") == _key_of(bank.cards, "id", "account_id", card_id)).select(
+        F.col("id").alias("account_id"), F.col("balance").alias("account_balance")
+    )
     return card.join(accounts, "account_id", "inner").select(
         "account_balance", "card_id", "card_balance"
     )
