@@ -2,7 +2,9 @@
 
 Each job takes a snapshot (:class:`Bank`) and a request feed and returns a
 status per distinct ``seq`` plus the updated tables; nothing is changed in
-place. Validation is joins, the order-dependent part is the per-account fold
+place. The ordered jobs write their validated requests and their statuses
+once to the work folder (``spark.checkpoint.dir``), because several branches
+and both updated tables read them. Validation is joins, the order-dependent part is the per-account fold
 of :mod:`ledgerline.operators.folds`, and final balances are the input plus
 the sum of accepted amounts, an aggregation that Spark combines map-side.
 """
@@ -19,6 +21,7 @@ from ledgerline.functions.money import card_totals, money
 from ledgerline.operators.folds import INSUFFICIENT, OK, fold_adjustments, fold_transfers
 from ledgerline.schema import CREDIT_AMOUNT
 from ledgerline.sources.tables import Bank
+from ledgerline.sources.writer import materialize
 
 NO_SUCH_ACCOUNT = "no_such_account"
 NO_SUCH_CARD = "no_such_card"
@@ -170,9 +173,10 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
             .when(F.col("account_balance").isNull() | F.col("card_balance").isNull(), OK),
         )
     )
+    checked = materialize(checked.join(totals, "account_id", "left"), "transfers-checked")
     request_cols = ["seq", "account_id", "card_id", "amount"]
     decided = checked.where(F.col("_pre").isNotNull()).select(*request_cols, F.col("_pre").alias("status"))
-    pending = checked.where(F.col("_pre").isNull()).join(totals, "account_id", "left")
+    pending = checked.where(F.col("_pre").isNull())
 
     positive = F.greatest(F.col("amount"), F.lit(0))
     per_card = pending.groupBy("account_id", "card_id").agg(
@@ -195,7 +199,7 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
         "account_id", "seq", "card_id", "amount", "card_balance", "account_balance", "cards_total"
     )
     folded = _fold(hard, fold_transfers, _TRANSFER_STATUS)
-    statuses = decided.unionByName(easy).unionByName(folded)
+    statuses = materialize(decided.unionByName(easy).unionByName(folded), "transfer-statuses")
     return Settlement(statuses, bank.with_tables(cards=credited_cards(bank, statuses)))
 
 
@@ -284,13 +288,13 @@ def apply_balance_adjustments(bank: Bank, requests: DataFrame) -> Settlement:
             .when(is_card & (F.col("_acct_id").isNull() | F.col("card_balance").isNull()), OK),
         )
     )
+    totals = card_totals(bank.cards).select(F.col("account_id").alias("_target"), "cards_total")
+    checked = materialize(checked.join(totals, "_target", "left"), "adjustments-checked")
     decided = checked.where(F.col("_pre").isNotNull()).select(
         "seq", "account_id", "card_id", "delta", F.col("_pre").alias("status")
     )
-    totals = card_totals(bank.cards).select(F.col("account_id").alias("_target"), "cards_total")
     pending = (
         checked.where(F.col("_pre").isNull())
-        .join(totals, "_target", "left")
         .select(
             F.col("_target").alias("account_id"),
             F.col("account_id").alias("req_account_id"),
@@ -303,7 +307,7 @@ def apply_balance_adjustments(bank: Bank, requests: DataFrame) -> Settlement:
         )
     )
     folded = _fold(pending, fold_adjustments, _ADJUSTMENT_STATUS)
-    statuses = decided.unionByName(folded)
+    statuses = materialize(decided.unionByName(folded), "adjustment-statuses")
     return Settlement(statuses, adjusted_bank(bank, statuses))
 
 

@@ -67,6 +67,12 @@ def work_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a private folder.
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="ledgerline-work-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder that all executors can reach"
@@ -74,6 +80,22 @@ def work_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the work folder and return a DataFrame reading it back.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    then reads the written table instead of recomputing shuffles and joins,
+    and the lineage of everything downstream starts at these files, which
+    survive the loss of any executor.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    target = os.path.join(work_dir(spark), "ledgerline", "intermediate", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.json(path).limit(0).collect()
