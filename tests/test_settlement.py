@@ -86,3 +86,20 @@ def test_credits_match_sql(spark, dataset):
     reqs = read_feed(spark, root, "credit_requests")
     assert_same_rows(rows_of(X.credit_social_state(bank, reqs).statuses), duck_rows(XS.CREDIT_SOCIAL_STATE_SQL, root))
     assert_same_rows(rows_of(X.credit_before_after(bank, reqs)), duck_rows(XS.CREDIT_BEFORE_AFTER_SQL, root))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_transfer_reconciliation_laws(spark, dataset):
+    root = os.path.join(data_root(), dataset)
+    bank = read_bank(spark, root)
+    reqs = read_feed(spark, root, "transfer_requests")
+    written = {r[0]: r[3] for r in rows_of(X.transfer_to_cards(bank, reqs).bank.cards)}
+    rows = rows_of(X.transfer_before_after(bank, reqs))
+    assert rows
+    for card_id, account_id, client, money, before, n, total, after in rows:
+        assert n >= 1 and after == written[card_id]
+        assert (after is None) == (before is None)
+    summary = rows_of(X.transfer_status_summary(bank, reqs))
+    distinct = reqs.where("seq is not null").select("seq").distinct().count()
+    assert sum(r[2] for r in summary) == distinct
+    assert len({(r[0], r[1]) for r in summary}) == len(summary)
