@@ -12,6 +12,7 @@ a request twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,41 +60,49 @@ def write_snapshot(tables: dict[str, DataFrame], root: str) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    jobs never fall back to a machine-local temporary folder.
+    ``spark.checkpoint.dir`` names it (or the context's checkpoint directory).
+    Where neither is set, the warehouse folder serves, which a cluster shares
+    as well. A machine-local temporary folder is never used: other executors
+    could not read it.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; use a private folder.
-        import tempfile
-
-        value = tempfile.mkdtemp(prefix="ledgerline-work-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder that all executors can reach"
-        )
+    value = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return value.rstrip("/")
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path of this run for an intermediate table or file set."""
+    return os.path.join(work_dir(spark), "ledgerline", "intermediate", f"{label}-{uuid.uuid4().hex}")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, made by :func:`scratch_path`, when the application ends.
+
+    Results are lazy, so an intermediate table has to outlive the call that
+    wrote it.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once under the work folder and return a DataFrame reading it back.
 
     Used where one intermediate feeds several branches of a plan: each branch
     then reads the written table instead of recomputing shuffles and joins,
     and the lineage of everything downstream starts at these files, which
-    survive the loss of any executor.
+    survive the loss of any executor. The table goes when the application ends.
     """
-    import uuid
-
     spark = df.sparkSession
-    target = os.path.join(work_dir(spark), "ledgerline", "intermediate", f"{label}-{uuid.uuid4().hex}")
+    target = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    remove_at_exit(spark, target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
