@@ -90,7 +90,7 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under the work folder and return a DataFrame reading it back.
 
     Used where one intermediate feeds several branches of a plan: each branch
@@ -100,7 +100,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     target = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").option("compression", compression).parquet(target)
     remove_at_exit(spark, target)
     return spark.read.schema(df.schema).parquet(target)
 
