@@ -11,8 +11,13 @@ from functools import lru_cache
 _WORDS = re.compile(r"(?s).[^ \n]*(?:(?<=\s)[ \n]+[^ \n]*)*")
 #: White space beside a space or line break; such texts need the pattern above.
 _RUNS = re.compile(r"\s[ \n]|[ \n]\s")
-#: Words whose ids a task keeps, about 250 bytes each.
-CACHED_WORDS = 600_000
+#: Marks that are a token of their own after letters.
+_MARKS = (".", ",", "!", "?", ":", ";")
+#: Byte-level BPE spells bytes as letters: printable Latin-1 as itself, the others by letters from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+#: Words whose ids a task keeps, about 200 bytes each.
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -30,23 +35,40 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._words: dict = {}
+        self._marks = {mark: array("I", self._tokenizer.encode(mark).ids).tobytes() for mark in _MARKS}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [self._split(text) for text in texts]
         known = self._words
-        new = list({word for words in split for word in words if word not in known})
-        # Once the cache is full, new words serve this call only.
-        full = len(known) + len(new) > CACHED_WORDS
-        fresh: dict = {} if full else known
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
+        found = [list(map(known.get, words)) for words in split]
+        new = {word for words, ids in zip(split, found) if None in ids for word, x in zip(words, ids) if x is None}
+        if new:
+            # Once the cache is full, new words serve this call only.
+            fresh: dict = {} if len(known) + len(new) > CACHED_WORDS else known
+            marked = {word for word in new if word[-1:] in _MARKS and word[:-1].isalpha()}
+            self._add(new - marked | {base for word in marked if (base := word[:-1]) not in known}, fresh)
+            for word in marked:
+                fresh[word] = (known.get(word[:-1]) or fresh[word[:-1]]) + self._marks[word[-1]]
+            for words, ids in zip(split, found):
+                if None in ids:
+                    ids[:] = [fresh[word] if x is None else x for word, x in zip(words, ids)]
+        return list(map(b"".join, found))
+
+    def _add(self, words: set, to: dict) -> None:
+        """Letters alone are one piece for the model; the tokenizer splits everything else."""
+        spell, rest = self._tokenizer.model.tokenize, []
+        for word in words:
+            if type(word) is str and word.isalpha():
+                tokens = spell((" " + word).encode().decode("latin-1").translate(_BYTE_LETTERS))
+                to[word] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                rest.append(word)
+        for i in range(0, len(rest), 10_000):
+            part = rest[i : i + 10_000]
             spelled = [word[0] if type(word) is tuple else word if word[:1] == "\n" else " " + word for word in part]
             for word, encoded in zip(part, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                fresh[word] = array("I", encoded.ids).tobytes()
-        if full:
-            return [b"".join([known.get(word) or fresh[word] for word in words]) for words in split]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+                to[word] = array("I", encoded.ids).tobytes()
 
     @staticmethod
     def _split(text: str) -> list:
