@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.writer import materialize
+
 
 def dedupe_by_seq(feed: DataFrame) -> DataFrame:
     """Keep one row per ``seq``.
@@ -21,12 +23,13 @@ def assign_identity(df: DataFrame, order: str, start: Column, id_col: str = "id"
     """Number rows ``start, start + 1, ...`` in ascending ``order`` without gaps.
 
     A global ``row_number`` would pull every row into one task. Instead the
-    rows are range-partitioned on ``order``; each range is numbered locally,
+    rows are range-partitioned on ``order`` and written, since ranges come from
+    a sample and would differ if computed twice; each range is numbered locally,
     and a tiny table of per-range counts (one row per partition, so its size
     is bounded by the partition count) gives each range its offset.
     ``order`` must be unique for the numbering to be deterministic.
     """
-    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "numbered-ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(order))
     )

@@ -52,13 +52,13 @@ def _unique_column(table: str, column: str) -> None:
 
 def _repeats(df: DataFrame, key: Column) -> DataFrame:
     return (
-        df.select(key.alias("value"), "id")
+        # Only values that repeat bring their ids along.
+        _rows_with_repeated(df.select(key.alias("value"), "id"), "value")
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
             F.array_sort(F.collect_list("id")).alias("ids"),
         )
-        .where(F.col("occurrences") > 1)
     )
 
 
@@ -144,7 +144,8 @@ def constraint_violations(bank: Bank, table: str) -> DataFrame:
     check_table(table)
     df = bank.table(table)
     frames = [
-        _violation(_rows_with_repeated(df, "id"), table, "primary_key", "id", None),
+        _violation(df.where("id is null"), table, "primary_key", "id", None),
+        _violation(_rows_with_repeated(df.where("id is not null"), "id"), table, "primary_key", "id", None),
     ]
     for column in REQUIRED_COLUMNS.get(table, ()):
         frames.append(_violation(df.where(F.col(column).isNull()), table, "not_null", column, None))

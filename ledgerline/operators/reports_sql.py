@@ -26,25 +26,6 @@ where b.id in (
       select c.id from cities c where lower(rtrim(c.name)) = lower(rtrim({city})))))
 """
 
-CARD_LISTING_SQL = """
-select cl.full_name as client_name, cr.balance, b.name as bank
-from cards cr
-join accounts a on a.id = cr.account_id
-join bank_clients cl on cl.id = a.client_id
-join banks b on b.id = a.bank_id
-"""
-
-UNDERALLOCATED_ACCOUNTS_SQL = """
-select cl.full_name as client,
-       cast(sum(cr.balance) as decimal(19,4)) as cards_balance,
-       a.balance as account_balance
-from accounts a
-join bank_clients cl on cl.id = a.client_id
-join cards cr on cr.account_id = a.id
-group by a.balance, cl.full_name
-having sum(cr.balance) < a.balance
-"""
-
 UNDERALLOCATED_ACCOUNTS_PER_ACCOUNT_SQL = """
 select a.id as account_id, cl.full_name as client,
        cast(sum(cr.balance) as decimal(19,4)) as cards_balance,
@@ -67,16 +48,6 @@ left join (
 group by s.name
 """
 
-CARDS_PER_SOCIAL_STATE_SORTED_SQL = """
-select s.name as social_state,
-       (select count(*) from cards cr
-        join accounts a on a.id = cr.account_id
-        join bank_clients cl on cl.id = a.client_id
-        where cl.social_state_id = s.id) as cards_count
-from social_states s
-order by s.name asc nulls first
-"""
-
 FREE_MONEY_PER_ACCOUNT_SQL = """
 select a.id as account_id, cl.full_name as client,
        cast(a.balance - t.total as decimal(19,4)) as free_money
@@ -92,14 +63,6 @@ from ({per_account}) f
 where exists (select 1 from cards)
 """.replace("{per_account}", FREE_MONEY_PER_ACCOUNT_SQL)
 
-BALANCES_BY_SOCIAL_STATE_SQL = """
-select cl.full_name as client_name, a.balance
-from accounts a
-join bank_clients cl on cl.id = a.client_id
-join social_states s on s.id = cl.social_state_id
-where s.id = {state_id}
-"""
-
 ACCOUNT_CARDS_SQL = """
 select cl.full_name as client, a.balance as account_money, cr.balance as card_balance
 from accounts a

@@ -10,10 +10,11 @@ folder is a complete snapshot that :func:`read_bank` can open.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import cascade, guards, inserts, settlement
+from ledgerline.operators import cascade, guards, settlement
 from ledgerline.plans.ingest import ingest_requests
 from ledgerline.plans.reports_batch import write_reports
 from ledgerline.schema import TABLE_ORDER
@@ -26,48 +27,65 @@ def snapshot_tables(bank: Bank) -> dict[str, DataFrame]:
 
 
 def settle_credits(spark: SparkSession, bank: Bank, requests: DataFrame, out: str) -> dict[str, DataFrame]:
-    result = settlement.credit_social_state(bank, requests)
-    return commit_once(spark, out, {"statuses": result.statuses, "accounts": result.bank.accounts})
+    def settle() -> dict[str, DataFrame]:
+        result = settlement.credit_social_state(bank, requests)
+        return {"statuses": result.statuses, "accounts": result.bank.accounts}
+
+    return commit_once(spark, out, settle)
 
 
 def settle_transfers(spark: SparkSession, bank: Bank, requests: DataFrame, out: str) -> dict[str, DataFrame]:
-    result = settlement.transfer_to_cards(bank, requests)
-    return commit_once(spark, out, {"statuses": result.statuses, "cards": result.bank.cards})
+    def settle() -> dict[str, DataFrame]:
+        result = settlement.transfer_to_cards(bank, requests)
+        return {"statuses": result.statuses, "cards": result.bank.cards}
+
+    return commit_once(spark, out, settle)
 
 
 def settle_adjustments(spark: SparkSession, bank: Bank, requests: DataFrame, out: str) -> dict[str, DataFrame]:
-    result = settlement.apply_balance_adjustments(bank, requests)
-    return commit_once(
-        spark, out, {"statuses": result.statuses, "accounts": result.bank.accounts, "cards": result.bank.cards}
-    )
+    def settle() -> dict[str, DataFrame]:
+        result = settlement.apply_balance_adjustments(bank, requests)
+        return {"statuses": result.statuses, "accounts": result.bank.accounts, "cards": result.bank.cards}
+
+    return commit_once(spark, out, settle)
 
 
 def bulk_adjust_tables(spark: SparkSession, bank: Bank, requests: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write the bulk change's accounts and cards only when it is accepted, the inputs otherwise."""
-    change = guards.bulk_adjust(bank, requests)
-    accepted = change.accepted.first()["accepted"]
-    chosen = change.updated if accepted else bank
-    return commit_once(
-        spark, out, {"changes": change.changes, "accounts": chosen.accounts, "cards": chosen.cards}
+    """Write the changes with their verdict, and new accounts and cards only when it is to accept."""
+
+    def change() -> dict[str, DataFrame]:
+        found = guards.bulk_adjust(bank, requests)
+        if not found.accepted.first()["accepted"]:
+            return {"changes": found.changes}
+        return {"changes": found.changes, "accounts": found.updated.accounts, "cards": found.updated.cards}
+
+    return commit_once(spark, out, change)
+
+
+def _without(spark: SparkSession, bank: Bank, find: Callable[[], DataFrame], out: str) -> dict[str, DataFrame]:
+    removed = commit_once(spark, os.path.join(out, "removed"), lambda: {"removed": find()})
+    rest = commit_once(
+        spark, os.path.join(out, "tables"), lambda: snapshot_tables(cascade.without_removed(bank, removed["removed"]))
     )
+    return removed | rest
 
 
 def delete_cascading(spark: SparkSession, bank: Bank, table: str, ids: list[int], out: str) -> dict[str, DataFrame]:
     """Write all eight tables without the deleted rows and their dependents."""
-    removed_path = os.path.join(out, "removed")
-    removed = commit_once(spark, removed_path, {"removed": cascade.cascade_delete(bank, table, ids)})["removed"]
-    return commit_once(spark, os.path.join(out, "tables"), snapshot_tables(cascade.without_removed(bank, removed)))
+    return _without(spark, bank, lambda: cascade.cascade_delete(bank, table, ids), out)
 
 
 def remove_orphans(spark: SparkSession, bank: Bank, out: str) -> dict[str, DataFrame]:
     """Write all eight tables without orphaned rows and everything depending on them."""
-    removed = commit_once(spark, os.path.join(out, "removed"), {"removed": cascade.prune_orphans(bank)})["removed"]
-    return commit_once(spark, os.path.join(out, "tables"), snapshot_tables(cascade.without_removed(bank, removed)))
+    return _without(spark, bank, lambda: cascade.prune_orphans(bank), out)
 
 
-def append_rows(spark: SparkSession, table: DataFrame, new: DataFrame, name: str, out: str) -> dict[str, DataFrame]:
-    """Write ``table`` plus ``new`` as the next version of ``name``, and the new rows alone."""
-    return commit_once(spark, out, {"new": new, name: table.unionByName(new)})
+def append_rows(
+    spark: SparkSession, table: DataFrame, new: Callable[[], DataFrame], name: str, out: str
+) -> dict[str, DataFrame]:
+    """Write ``table`` plus the new rows as the next version of ``name``, and the new rows alone."""
+    added = commit_once(spark, os.path.join(out, "new"), lambda: {"new": new()})
+    return added | commit_once(spark, os.path.join(out, "table"), lambda: {name: table.unionByName(added["new"])})
 
 
 def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str | None) -> DataFrame:
@@ -100,24 +118,13 @@ def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str |
             summary.append((step, status, n))
 
     snapshot_root = os.path.join(out_root, "snapshot")
-    commit_once(spark, snapshot_root, snapshot_tables(bank))
+    commit_once(spark, snapshot_root, lambda: snapshot_tables(bank))
     reports = write_reports(read_bank(spark, snapshot_root), city, os.path.join(out_root, "reports"))
     summary += [("reports", r["report"], r["rows_written"]) for r in reports.collect()]
     return spark.createDataFrame(summary, "step string, name string, rows bigint").orderBy("step", "name")
 
 
-def add_new_rows(spark: SparkSession, bank: Bank, kind: str, out: str, **params) -> dict[str, DataFrame]:
-    if kind == "cards":
-        return append_rows(spark, bank.cards, inserts.issue_cards(bank), "cards", out)
-    if kind == "accounts":
-        new = inserts.open_accounts_for_social_state(bank, params["state_id"], params["bank_id"])
-        return append_rows(spark, bank.accounts, new, "accounts", out)
-    if kind == "cities":
-        return append_rows(spark, bank.cities, inserts.insert_cities(bank, params["names"]), "cities", out)
-    raise ValueError(f"unknown insert kind {kind!r}")
-
-
 __all__ = [
     "banking_day_close", "settle_credits", "settle_transfers", "settle_adjustments", "bulk_adjust_tables",
-    "delete_cascading", "remove_orphans", "append_rows", "add_new_rows",
+    "delete_cascading", "remove_orphans", "append_rows",
 ]

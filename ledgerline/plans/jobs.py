@@ -8,11 +8,16 @@ caller. Parameters default to the values of the bank's routine spot checks
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import cascade, guards, integrity, reports, settlement, sketches
+from ledgerline.operators import guards, integrity, reports, settlement, sketches
 from ledgerline.operators import inserts
+from ledgerline.plans import apply
 from ledgerline.sources.tables import read_bank, read_feed
+from ledgerline.sources.writer import input_state, work_dir
 
 DEFAULT_CITY = "Velmora"
 DEFAULT_STATE_ID = 5
@@ -20,6 +25,17 @@ DEFAULT_ACCOUNT_ID = 1
 DEFAULT_CARD_ID = 5
 
 
+def _state(spark: SparkSession, job: str, root: str) -> str:
+    """A job's own folder under the shared work folder, the same for every run over ``root``."""
+    return os.path.join(work_dir(spark), "ledgerline", job, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+
+
+def _out(spark: SparkSession, job: str, root: str, *parameters) -> str:
+    """The output folder of a run: another one once the files under ``root`` or the parameters change."""
+    given = hashlib.sha1(repr(parameters).encode()).hexdigest()[:8]
+    return os.path.join(_state(spark, job, root), f"{input_state(spark, root)}-{given}")
+
+
 # ---------------------------------------------------------------- reports
 
 def banks_in_city(spark: SparkSession, root: str, city: str | None = DEFAULT_CITY) -> DataFrame:
@@ -133,11 +149,12 @@ def validate_bank_tables(spark: SparkSession, root: str) -> DataFrame:
 def cascade_delete(
     spark: SparkSession, root: str, table: str = "social_states", ids: tuple[int, ...] = (DEFAULT_STATE_ID,)
 ) -> DataFrame:
-    return cascade.cascade_delete(read_bank(spark, root), table, list(ids))
+    out = _out(spark, "cascade_delete", root, table, ids)
+    return apply.delete_cascading(spark, read_bank(spark, root), table, list(ids), out)["removed"]
 
 
 def prune_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return cascade.prune_orphans(read_bank(spark, root))
+    return apply.remove_orphans(spark, read_bank(spark, root), _out(spark, "prune_orphans", root))["removed"]
 
 
 # ---------------------------------------------------------------- estimates
@@ -157,8 +174,8 @@ def approx_top_transfer_accounts(spark: SparkSession, root: str, k: int = 10) ->
 # ---------------------------------------------------------------- balance changes
 
 def credit_social_state(spark: SparkSession, root: str) -> DataFrame:
-    bank = read_bank(spark, root)
-    return settlement.credit_social_state(bank, read_feed(spark, root, "credit_requests")).statuses
+    requests = read_feed(spark, root, "credit_requests")
+    return apply.settle_credits(spark, read_bank(spark, root), requests, _out(spark, "credit_social_state", root))["statuses"]
 
 
 def credit_before_after(spark: SparkSession, root: str) -> DataFrame:
@@ -166,8 +183,8 @@ def credit_before_after(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_to_cards(spark: SparkSession, root: str) -> DataFrame:
-    bank = read_bank(spark, root)
-    return settlement.transfer_to_cards(bank, read_feed(spark, root, "transfer_requests")).statuses
+    requests = read_feed(spark, root, "transfer_requests")
+    return apply.settle_transfers(spark, read_bank(spark, root), requests, _out(spark, "transfer_to_cards", root))["statuses"]
 
 
 def transfer_before_after(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +196,8 @@ def transfer_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_balance_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    bank = read_bank(spark, root)
-    return settlement.apply_balance_adjustments(bank, read_feed(spark, root, "balance_adjustments")).statuses
+    requests = read_feed(spark, root, "balance_adjustments")
+    return apply.settle_adjustments(spark, read_bank(spark, root), requests, _out(spark, "apply_balance_adjustments", root))["statuses"]
 
 
 def guard_account_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -192,34 +209,32 @@ def guard_card_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_adjust_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:
-    return guards.bulk_adjust_all_or_nothing(read_bank(spark, root), read_feed(spark, root, "balance_adjustments"))
+    requests, out = read_feed(spark, root, "balance_adjustments"), _out(spark, "bulk_adjust", root)
+    return apply.bulk_adjust_tables(spark, read_bank(spark, root), requests, out)["changes"]
 
 
 # ---------------------------------------------------------------- inserts
 
+def insert_cities(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    bank, out = read_bank(spark, root), _out(spark, "insert_cities", root, names)
+    return apply.append_rows(spark, bank.cities, lambda: inserts.insert_cities(bank, names), "cities", out)["new"]
+
+
 def issue_cards(spark: SparkSession, root: str) -> DataFrame:
-    return inserts.issue_cards(read_bank(spark, root))
+    bank = read_bank(spark, root)
+    return apply.append_rows(spark, bank.cards, lambda: inserts.issue_cards(bank), "cards", _out(spark, "issue_cards", root))["new"]
 
 
 def open_accounts_for_social_state(
     spark: SparkSession, root: str, state_id: int = DEFAULT_STATE_ID, bank_id: int = 1
 ) -> DataFrame:
-    return inserts.open_accounts_for_social_state(read_bank(spark, root), state_id, bank_id)
+    bank, out = read_bank(spark, root), _out(spark, "open_accounts", root, state_id, bank_id)
+    new = lambda: inserts.open_accounts_for_social_state(bank, state_id, bank_id)
+    return apply.append_rows(spark, bank.accounts, new, "accounts", out)["new"]
 
 
 # ---------------------------------------------------------------- batch plans
 
-def _out(spark: SparkSession, job: str, root: str) -> str:
-    """Output folder of a job under the cluster's shared work folder, one per input root."""
-    import hashlib
-    import os
-
-    from ledgerline.sources.writer import work_dir
-
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "ledgerline", job, key)
-
-
 def ingest_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from ledgerline.plans.ingest import ingest_requests as run
 
@@ -237,7 +252,7 @@ def bank_reports_batch(
 ) -> DataFrame:
     from ledgerline.plans.reports_batch import bank_reports_batch as run
 
-    return run(spark, root, out or _out(spark, "bank_reports_batch", root), city)
+    return run(spark, root, out or _out(spark, "bank_reports_batch", root, city), city)
 
 
 def banking_day_close(
@@ -245,7 +260,7 @@ def banking_day_close(
 ) -> DataFrame:
     from ledgerline.plans.apply import banking_day_close as run
 
-    return run(spark, root, out or _out(spark, "banking_day_close", root), city)
+    return run(spark, root, out or _out(spark, "banking_day_close", root, city), city)
 
 
 # ---------------------------------------------------------------- streams
@@ -253,22 +268,22 @@ def banking_day_close(
 def transfer_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     from ledgerline.streaming.settle import transfer_stream as run
 
-    return run(spark, root, state or _out(spark, "transfer_stream", root))
+    return run(spark, root, state or _state(spark, "transfer_stream", root))
 
 
 def credit_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     from ledgerline.streaming.settle import credit_stream as run
 
-    return run(spark, root, state or _out(spark, "credit_stream", root))
+    return run(spark, root, state or _state(spark, "credit_stream", root))
 
 
 def adjustment_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     from ledgerline.streaming.settle import adjustment_stream as run
 
-    return run(spark, root, state or _out(spark, "adjustment_stream", root))
+    return run(spark, root, state or _state(spark, "adjustment_stream", root))
 
 
 def transfer_volume_hourly(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     from ledgerline.streaming.hourly import transfer_volume_hourly as run
 
-    return run(spark, root, state or _out(spark, "transfer_volume_hourly", root))
+    return run(spark, root, state or _state(spark, "transfer_volume_hourly", root))

@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 
 # Money is exact to four decimal places; never a floating-point type.
 MONEY = DecimalType(19, 4)
-MONEY_SQL = "decimal(19,4)"
 
 
 def _struct(*cols: tuple[str, object]) -> StructType:
@@ -132,10 +131,6 @@ def foreign_keys_of(table: str) -> tuple[ForeignKey, ...]:
     return tuple(fk for fk in FOREIGN_KEYS if fk.child == table)
 
 
-def children_of(table: str) -> tuple[ForeignKey, ...]:
-    return tuple(fk for fk in FOREIGN_KEYS if fk.parent == table)
-
-
 def check_table(table: str) -> None:
     if table not in TABLES:
         raise ValueError(f"unknown table {table!r}; expected one of {', '.join(TABLE_ORDER)}")

@@ -11,8 +11,10 @@ a request twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,13 +54,6 @@ def write_table(df: DataFrame, target: str, partitions: int | None = None) -> st
     return target
 
 
-def write_snapshot(tables: dict[str, DataFrame], root: str) -> str:
-    """Write several tables as ``<root>/<name>`` folders."""
-    for name, df in tables.items():
-        write_table(df, os.path.join(root, name))
-    return root
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -86,8 +81,8 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     Results are lazy, so an intermediate table has to outlive the call that
     wrote it.
     """
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    target, store = _location(spark, path)
+    store.deleteOnExit(target)
 
 
 def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
@@ -105,27 +100,40 @@ def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataF
     return spark.read.schema(df.schema).parquet(target)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def _location(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a failure to look raises."""
+    target, store = _location(spark, path)
+    return store.exists(target)
+
+
+def input_state(spark: SparkSession, root: str) -> str:
+    """A digest of the paths, sizes and times of all files under ``root``."""
+    target, store = _location(spark, root)
+    files, found = store.listFiles(target, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
-def commit_once(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write ``tables`` under ``out`` once, then serve them from there.
+def commit_once(spark: SparkSession, out: str, tables: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Write what ``tables`` returns under ``out`` once, then serve it from there.
 
-    The outputs are a pure function of immutable input snapshots, so a run
-    that stopped part-way is simply written again (``overwrite``), and a run
-    that finished leaves a ``_committed`` marker that makes a rerun return
-    the stored result instead of applying its requests a second time.
+    A run that stopped part-way is simply written again (``overwrite``). One
+    that finished leaves a ``_committed`` marker; a rerun then returns the
+    stored result without computing anything or applying requests a second
+    time. ``out`` must be another folder for other inputs, see :func:`input_state`.
     """
     marker = os.path.join(out, "_committed")
-    if not _exists(spark, marker):
-        for name, df in tables.items():
+    if not path_exists(spark, os.path.join(marker, "_SUCCESS")):
+        made = tables()
+        for name, df in made.items():
             write_table(df, os.path.join(out, name))
-        spark.createDataFrame([(sorted(tables),)], "tables array<string>").coalesce(1).write.mode(
-            "overwrite"
-        ).json(marker)
-    return {name: spark.read.parquet(os.path.join(out, name)) for name in tables}
+        spark.createDataFrame([(sorted(made),)], "tables array<string>").coalesce(1).write.mode("overwrite").json(marker)
+    names = spark.read.schema("tables array<string>").json(marker).first()["tables"]
+    return {name: spark.read.parquet(os.path.join(out, name)) for name in names}

@@ -1,13 +1,16 @@
+import datetime
+import glob
 import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.functions.keys import assign_identity
 from ledgerline.operators import integrity, reports
 from ledgerline.plans import jobs
-from ledgerline.plans.apply import delete_cascading, remove_orphans
+from ledgerline.plans.apply import delete_cascading, remove_orphans, snapshot_tables
 from ledgerline.sources.tables import read_bank, read_feed
 from tests.conftest import data_root
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, d, edge_bank, rows_of
 
 
 def _root(name="odd"):
@@ -69,3 +72,32 @@ def test_banking_day_close(spark, scratch_dir):
     assert steps == {"ingest", "credits", "transfers", "adjustments", "reports"}
     again = rows_of(jobs.banking_day_close(spark, root, scratch_dir))
     assert_same_rows(again, summary)
+
+
+def test_each_day_gets_its_own_outcome(spark, scratch_dir):
+    """Other requests at the same path are settled anew; the same ones are not applied twice."""
+    root = os.path.join(scratch_dir, "bank")
+    for name, table in snapshot_tables(edge_bank(spark)).items():
+        table.write.parquet(os.path.join(root, f"{name}.parquet"))
+    feed = os.path.join(root, "transfer_requests.parquet")
+
+    def settle(rows):
+        columns = "seq long, account_id long, card_id long, amount decimal(19,4), requested_at timestamp"
+        at = datetime.datetime(2026, 6, 1)
+        spark.createDataFrame([(*row, at) for row in rows], columns).write.mode("overwrite").parquet(feed)
+        return [sorted(map(tuple, jobs.transfer_to_cards(spark, root).select("seq", "status").collect())) for _ in range(2)]
+
+    assert settle([(1, 1, 1, d(10))]) == [[(1, "ok")]] * 2
+    assert settle([(1, 1, 1, d(500)), (2, 1, 1, d(5))]) == [[(1, "insufficient_funds"), (2, "ok")]] * 2
+    written = [
+        spark.read.parquet(os.path.join(out, "cards")).where("id = 1").first()["balance"]
+        for out in glob.glob(os.path.join(jobs._state(spark, "transfer_to_cards", root), "*"))
+    ]
+    assert sorted(written) == [d(65), d(70)]
+
+
+def test_identity_numbers_are_dense_with_several_columns(spark):
+    rows = spark.range(300_000).select((F.col("id") * 7919 % 300_007).alias("key"), F.col("id").cast("string").alias("other"))
+    numbered = assign_identity(rows, "key", F.lit(5))
+    found = numbered.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()
+    assert tuple(found) == (5, 300_004, 300_000)

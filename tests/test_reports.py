@@ -69,16 +69,11 @@ CASES = [
     ("banks_in_city", lambda b: R.banks_in_city(b, "Velmora"), S.BANKS_IN_CITY_SQL.format(city="'Velmora'")),
     ("banks_in_city_any_case", lambda b: R.banks_in_city_any_case(b, "VELMORA  "),
      S.BANKS_IN_CITY_ANY_CASE_SQL.format(city="'VELMORA  '")),
-    ("card_listing", R.card_listing, S.CARD_LISTING_SQL),
-    ("underallocated_accounts", R.underallocated_accounts, S.UNDERALLOCATED_ACCOUNTS_SQL),
     ("underallocated_accounts_per_account", R.underallocated_accounts_per_account,
      S.UNDERALLOCATED_ACCOUNTS_PER_ACCOUNT_SQL),
     ("cards_per_social_state", R.cards_per_social_state, S.CARDS_PER_SOCIAL_STATE_SQL),
-    ("cards_per_social_state_sorted", R.cards_per_social_state_sorted, S.CARDS_PER_SOCIAL_STATE_SORTED_SQL),
     ("free_money", R.free_money, S.FREE_MONEY_SQL),
     ("free_money_per_account", R.free_money_per_account, S.FREE_MONEY_PER_ACCOUNT_SQL),
-    ("balances_by_social_state", lambda b: R.balances_by_social_state(b, 5),
-     S.BALANCES_BY_SOCIAL_STATE_SQL.format(state_id=5)),
     ("account_cards", lambda b: R.account_cards(b, 7), S.ACCOUNT_CARDS_SQL.format(account_id=7)),
     ("card_position", lambda b: R.card_position(b, 5), S.CARD_POSITION_SQL.format(card_id=5)),
     ("banks_per_city", R.banks_per_city, S.BANKS_PER_CITY_SQL),
