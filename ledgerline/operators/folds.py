@@ -1,16 +1,13 @@
-"""Per-account sequential settlement, run inside Spark tasks.
+"""Requests settled one after another, each account on its own.
 
-Settling transfers and adjustments depends on order: a rejected request
-uses no funds, so whether request n passes depends on which earlier requests
-passed. That is not a running sum (a window would accept too much), and a
-reject-or-apply step has no compact composition, so each account's requests
-are folded one after another in ``seq`` order.
+A refused request uses no funds, so whether a request passes depends on which
+earlier ones passed. That is neither a running sum (a window would accept too
+much) nor a step that composes, so requests whose outcome bounds can't decide
+are folded in ``seq`` order.
 
-The folds below consume a partition that Spark has hash-partitioned by
-account and sorted by (account, seq). Arrow batches stream through; the only
-state held is the current account's balance and the balances of the cards
-touched so far, so memory does not grow with the number of requests an
-account receives. All arithmetic is exact ``Decimal``.
+Every rule here has one form. An account has *room*: its balance less the money
+on its cards. A request changes the room by ``change`` and is refused if the room
+would then be negative. A transfer must also leave room on its card alone.
 """
 
 from __future__ import annotations
@@ -18,7 +15,9 @@ from __future__ import annotations
 import decimal
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 OK = "ok"
 INSUFFICIENT = "insufficient_funds"
@@ -26,101 +25,60 @@ INSUFFICIENT = "insufficient_funds"
 _CTX = decimal.Context(prec=60)
 
 
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def fold_transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Statuses of valid transfer requests, folded per account in seq order.
-
-    Input columns: account_id, seq, card_id, amount, card_balance (before any
-    request), account_balance, cards_total (non-NULL sum before any request).
-    """
-    account = None
-    balance = total = None
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``status`` to rows sorted by account and seq; state is one account's room and that of its cards."""
+    account = room = None
     cards: dict = {}
-    for pdf in batches:
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("_account", "_room", "_change", "card_id", "_card_room")]
         statuses = []
-        for acc, card, amount, card0, bal, tot in zip(
-            pdf["account_id"], pdf["card_id"], pdf["amount"], pdf["card_balance"],
-            pdf["account_balance"], pdf["cards_total"],
-        ):
-            if acc != account:
-                account, balance, total, cards = acc, _none(bal), _none(tot), {}
-            current = cards[card] if card in cards else _none(card0)
-            if current is None:
-                statuses.append(OK)
-                continue
-            new_card = _CTX.add(current, amount)
-            new_total = _CTX.add(total if total is not None else decimal.Decimal(0), amount)
-            if balance is not None and (new_total > balance or new_card > balance):
+        for this, first_room, change, card, first_card_room in zip(*columns):
+            if this != account:
+                account, room, cards = this, first_room, {}
+            left = _CTX.add(room, change)
+            card_left = None if first_card_room is None else _CTX.add(cards.get(card, first_card_room), change)
+            if left < 0 or (card_left is not None and card_left < 0):
                 statuses.append(INSUFFICIENT)
                 continue
-            cards[card] = new_card
-            total = new_total
+            room = left
+            if card_left is not None:
+                cards[card] = card_left
             statuses.append(OK)
-        yield pd.DataFrame({
-            "seq": pdf["seq"].astype("int64"),
-            "account_id": pdf["account_id"].astype("int64"),
-            "card_id": pdf["card_id"].astype("Int64"),
-            "amount": pdf["amount"],
-            "status": statuses,
-        })
+        names = [*batch.schema.names, "status"]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(statuses, pa.string())], names=names)
+
 
+def settle_in_order(requests: DataFrame) -> DataFrame:
+    """Decide valid requests in ``seq`` order and add ``status``.
 
-def fold_adjustments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Statuses of valid balance adjustments, folded per account in seq order.
+    Needs ``seq``, ``card_id``, ``_account``, ``_room`` (before any request;
+    NULL never refuses), ``_change`` and ``_card_room`` (NULL: no rule for the
+    card alone). Other columns pass through unchanged.
 
-    Input columns: account_id, seq, card_id (NULL for an account row), delta,
-    card_balance, account_balance, cards_total (non-NULL sum before any
-    request; NULL when the account has no non-NULL card balance).
+    Two bounds decide most requests with sums that Spark combines before the
+    shuffle. A request that fails even if all that add room had passed is
+    refused. If the room of an account and of its cards outlasts all remaining
+    requests that take some, they all pass. Only what is left is folded.
     """
-    account = None
-    balance = total = None
-    cards: dict = {}
-    for pdf in batches:
-        statuses = []
-        for acc, card, delta, card0, bal, tot in zip(
-            pdf["account_id"], pdf["card_id"], pdf["delta"], pdf["card_balance"],
-            pdf["account_balance"], pdf["cards_total"],
-        ):
-            if acc != account:
-                account, balance, total, cards = acc, _none(bal), _none(tot), {}
-            card = _none(card)
-            if card is None:
-                if balance is None:
-                    statuses.append(OK)
-                    continue
-                new_balance = _CTX.add(balance, delta)
-                if total is not None and new_balance < total:
-                    statuses.append(INSUFFICIENT)
-                    continue
-                balance = new_balance
-                statuses.append(OK)
-                continue
-            current = cards[card] if card in cards else _none(card0)
-            if current is None:
-                statuses.append(OK)
-                continue
-            new_card = _CTX.add(current, delta)
-            new_total = _CTX.add(total if total is not None else decimal.Decimal(0), delta)
-            if balance is not None and balance < new_total:
-                statuses.append(INSUFFICIENT)
-                continue
-            cards[card] = new_card
-            total = new_total
-            statuses.append(OK)
-        yield pd.DataFrame({
-            "seq": pdf["seq"].astype("int64"),
-            "account_id": pdf["req_account_id"].astype("Int64"),
-            "card_id": pdf["card_id"].astype("Int64"),
-            "delta": pdf["delta"],
-            "status": statuses,
-        })
+    gains = requests.groupBy("_account").agg(F.sum(F.greatest("_change", F.lit(0))).alias("_gain"))
+    best = F.col("_room") + F.col("_gain") + F.least("_change", F.lit(0))
+    bounded = requests.join(gains, "_account").withColumn("_hopeless", F.coalesce(best < 0, F.lit(False))).drop("_gain")
+    possible = bounded.where(~F.col("_hopeless"))
+    contended = (
+        possible.groupBy("_account", "card_id")
+        .agg(
+            F.first("_room").alias("_room"),
+            F.first("_card_room").alias("_card_room"),
+            F.sum(F.least("_change", F.lit(0))).alias("_loss"),
+        )
+        .groupBy("_account")
+        .agg(((F.first("_room") + F.sum("_loss") < 0) | (F.min(F.col("_card_room") + F.col("_loss")) < 0)).alias("_over"))
+        .where("_over")
+        .select("_account")
+    )
+    refused = bounded.where("_hopeless").withColumn("status", F.lit(INSUFFICIENT))
+    passed = possible.join(contended, "_account", "left_anti").withColumn("status", F.lit(OK))
+    open_requests = possible.join(contended, "_account", "left_semi").repartition("_account")
+    in_order = open_requests.sortWithinPartitions("_account", "seq")
+    folded = in_order.mapInArrow(_fold, in_order.withColumn("status", F.lit(OK)).schema)
+    return refused.unionByName(passed).unionByName(folded)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import dedupe_by_seq
 from ledgerline.functions.money import card_totals, money
-from ledgerline.operators.folds import INSUFFICIENT, OK, fold_adjustments, fold_transfers
-from ledgerline.schema import CREDIT_AMOUNT
+from ledgerline.operators.folds import INSUFFICIENT, OK, settle_in_order
+from ledgerline.schema import CREDIT_AMOUNT, MONEY
 from ledgerline.sources.tables import Bank
 from ledgerline.sources.writer import materialize
 
@@ -29,8 +29,6 @@ NO_SUCH_SOCIAL_STATE = "no_such_social_state"
 INVALID_AMOUNT = "invalid_amount"
 INVALID_TARGET = "invalid_target"
 
-_TRANSFER_STATUS = "seq long, account_id long, card_id long, amount decimal(19,4), status string"
-_ADJUSTMENT_STATUS = "seq long, account_id long, card_id long, delta decimal(19,4), status string"
 
 
 @dataclass(frozen=True)
@@ -48,19 +46,6 @@ def _apply_sums(table: DataFrame, sums: DataFrame, value: str = "balance") -> Da
     return joined.select(*[new.alias(c) if c == value else F.col(c) for c in table.columns])
 
 
-def _fold(pending: DataFrame, fn, schema: str) -> DataFrame:
-    """Run a per-account fold over requests hash-partitioned by account, in seq order.
-
-    Only the account's rows meet in one task, streamed in Arrow batches
-    after an external sort; the fold keeps one account's card balances.
-    """
-    return (
-        pending.repartition("account_id")
-        .sortWithinPartitions("account_id", "seq")
-        .mapInPandas(fn, schema)
-    )
-
-
 # ---------------------------------------------------------------- credits
 
 
@@ -149,10 +134,8 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
     credit the account's cards, or that card alone, would exceed the account
     balance), ok. Account balances never change.
 
-    Accounts whose requests cannot break the rule even if every credit were
-    accepted (card total plus all positive amounts stays within the balance,
-    and likewise per card) are settled without the fold; only contended
-    accounts are folded one request at a time.
+    A card with a NULL balance stays NULL: the request adds nothing, and is
+    refused only while the account's other cards exceed the balance already.
     """
     reqs = dedupe_by_seq(requests).select("seq", "account_id", "card_id", "amount")
     accounts = bank.accounts.select(
@@ -169,8 +152,7 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
             "_pre",
             F.when(F.col("_acct").isNull(), NO_SUCH_ACCOUNT)
             .when(F.col("_owner").isNull() | (F.col("_owner") != F.col("account_id")), NO_SUCH_CARD)
-            .when(F.col("amount").isNull(), INVALID_AMOUNT)
-            .when(F.col("account_balance").isNull() | F.col("card_balance").isNull(), OK),
+            .when(F.col("amount").isNull(), INVALID_AMOUNT),
         )
     )
     checked = materialize(checked.join(totals, "account_id", "left"), "transfers-checked")
@@ -178,28 +160,16 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
     decided = checked.where(F.col("_pre").isNotNull()).select(*request_cols, F.col("_pre").alias("status"))
     pending = checked.where(F.col("_pre").isNull())
 
-    positive = F.greatest(F.col("amount"), F.lit(0))
-    per_card = pending.groupBy("account_id", "card_id").agg(
-        F.first("card_balance").alias("card_balance"),
-        F.first("account_balance").alias("account_balance"),
-        F.first("cards_total").alias("cards_total"),
-        F.sum(positive).alias("_card_up"),
-    )
-    contended = (
-        per_card.groupBy("account_id")
-        .agg(
-            F.max(F.col("card_balance") + F.col("_card_up") > F.col("account_balance")).alias("_card_over"),
-            (F.first("cards_total") + F.sum("_card_up") > F.first("account_balance")).alias("_total_over"),
+    settled = settle_in_order(
+        pending.select(
+            *request_cols,
+            F.col("account_id").alias("_account"),
+            (F.col("account_balance") - F.col("cards_total")).alias("_room"),
+            F.when(F.col("card_balance").isNull(), money(F.lit(0))).otherwise(-F.col("amount")).alias("_change"),
+            (F.col("account_balance") - F.col("card_balance")).alias("_card_room"),
         )
-        .where(F.col("_card_over") | F.col("_total_over"))
-        .select("account_id")
-    )
-    easy = pending.join(contended, "account_id", "left_anti").select(*request_cols, F.lit(OK).alias("status"))
-    hard = pending.join(contended, "account_id", "left_semi").select(
-        "account_id", "seq", "card_id", "amount", "card_balance", "account_balance", "cards_total"
-    )
-    folded = _fold(hard, fold_transfers, _TRANSFER_STATUS)
-    statuses = materialize(decided.unionByName(easy).unionByName(folded), "transfer-statuses")
+    ).select(*request_cols, "status")
+    statuses = materialize(decided.unionByName(settled), "transfer-statuses")
     return Settlement(statuses, bank.with_tables(cards=credited_cards(bank, statuses)))
 
 
@@ -262,7 +232,7 @@ def apply_balance_adjustments(bank: Bank, requests: DataFrame) -> Settlement:
     no_such_card, invalid_amount (NULL delta), insufficient_funds (the
     account's balance would drop below its cards' non-NULL total), ok.
     Adjustments of cards whose account is missing, and of NULL balances, can
-    never fail and skip the fold.
+    never fail.
     """
     reqs = dedupe_by_seq(requests).select("seq", "account_id", "card_id", "delta")
     accounts = bank.accounts.select(
@@ -293,21 +263,17 @@ def apply_balance_adjustments(bank: Bank, requests: DataFrame) -> Settlement:
     decided = checked.where(F.col("_pre").isNotNull()).select(
         "seq", "account_id", "card_id", "delta", F.col("_pre").alias("status")
     )
-    pending = (
-        checked.where(F.col("_pre").isNull())
-        .select(
-            F.col("_target").alias("account_id"),
-            F.col("account_id").alias("req_account_id"),
-            "seq",
-            "card_id",
-            "delta",
-            "card_balance",
-            "account_balance",
-            "cards_total",
+    request_cols = ["seq", "account_id", "card_id", "delta"]
+    settled = settle_in_order(
+        checked.where(F.col("_pre").isNull()).select(
+            *request_cols,
+            F.col("_target").alias("_account"),
+            (F.col("account_balance") - F.col("cards_total")).alias("_room"),
+            F.when(F.col("card_id").isNull(), F.col("delta")).otherwise(-F.col("delta")).alias("_change"),
+            F.lit(None).cast(MONEY).alias("_card_room"),
         )
-    )
-    folded = _fold(pending, fold_adjustments, _ADJUSTMENT_STATUS)
-    statuses = materialize(decided.unionByName(folded), "adjustment-statuses")
+    ).select(*request_cols, "status")
+    statuses = materialize(decided.unionByName(settled), "adjustment-statuses")
     return Settlement(statuses, adjusted_bank(bank, statuses))
 
 

@@ -1,7 +1,7 @@
 """Estimates with stated error bounds, computed from mergeable sketches.
 
 Each estimate is a fixed-size partial aggregate (HyperLogLog++ registers, a
-Greenwald-Khanna quantile summary) built per input partition and merged after
+KLL quantile sketch) built per input partition and merged after
 one small shuffle, so the cost of the final merge does not grow with the
 data: the states for one bank stay a few kilobytes however many accounts it
 has, and hot banks need no special treatment.
@@ -19,8 +19,8 @@ from ledgerline.sources.tables import Bank
 # HyperLogLog++ relative standard deviation: 1% gives 2^14 registers, so the
 # promised 5% bound is five standard deviations away.
 DISTINCT_RSD = 0.01
-# Greenwald-Khanna accuracy: rank error at most n / accuracy (0.01% of n).
-QUANTILE_ACCURACY = 10_000
+# Size of a KLL sketch: a rank error of about 0.2% of n; up to that many balances are exact.
+QUANTILE_SKETCH_SIZE = 2_000
 
 
 def approx_distinct_clients_per_bank(bank: Bank, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -35,19 +35,25 @@ def approx_distinct_clients_per_bank(bank: Bank, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def approx_balance_quantiles_per_bank(bank: Bank, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Estimated median, 90th and 99th percentile balance of each bank's accounts."""
-    q = F.percentile_approx("balance", [0.5, 0.9, 0.99], accuracy)
-    return (
+def approx_balance_quantiles_per_bank(bank: Bank, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
+    """Estimated median, 90th and 99th percentile balance of each bank's accounts.
+
+    Balances are sketched as whole ten-thousandths, so each answer is exactly
+    one of the bank's balances, however large.
+    """
+    units = (F.col("balance").cast("decimal(23,4)") * 10_000).cast("bigint")
+    sketches = (
         bank.accounts.where(F.col("balance").isNotNull())
         .groupBy("bank_id")
-        .agg(q.alias("_q"))
-        .select(
-            "bank_id",
-            money(F.col("_q")[0]).alias("p50"),
-            money(F.col("_q")[1]).alias("p90"),
-            money(F.col("_q")[2]).alias("p99"),
-        )
+        .agg(F.kll_sketch_agg_bigint(units, size).alias("_sketch"))
+    )
+
+    def quantile(rank: float) -> F.Column:
+        found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank))
+        return money(found.cast("decimal(19,0)") * F.lit("0.0001").cast("decimal(4,4)"))
+
+    return sketches.select(
+        "bank_id", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99")
     )
 
 

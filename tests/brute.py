@@ -36,14 +36,10 @@ def transfers(accounts, cards, requests):
             out[r["seq"]] = "invalid_amount"
         else:
             bal, cur = acct[a], card_bal[k]
-            if bal is None or cur is None:
-                if cur is not None:
-                    card_bal[k] = cur + amt
-                out[r["seq"]] = "ok"
-                continue
-            new = cur + amt
-            total = sum((card_bal[x] for x in by_account[a] if x != k and card_bal[x] is not None), Decimal(0)) + new
-            if total > bal or new > bal:
+            new = None if cur is None else cur + amt
+            after = [new if x == k else card_bal[x] for x in by_account[a]]
+            known = [x for x in after if x is not None]
+            if bal is not None and known and (sum(known) > bal or (new is not None and new > bal)):
                 out[r["seq"]] = "insufficient_funds"
             else:
                 card_bal[k] = new
