@@ -4,9 +4,10 @@ Each job takes a snapshot (:class:`Bank`) and a request feed and returns a
 status per distinct ``seq`` plus the updated tables; nothing is changed in
 place. The ordered jobs write their validated requests and their statuses
 once to the work folder (``spark.checkpoint.dir``), because several branches
-and both updated tables read them. Validation is joins, the order-dependent part is the per-account fold
-of :mod:`ledgerline.operators.folds`, and final balances are the input plus
-the sum of accepted amounts, an aggregation that Spark combines map-side.
+and both updated tables read them. Validation is joins,
+:mod:`ledgerline.operators.folds` settles what depends on order, and final
+balances are the input plus the sum of accepted amounts, an aggregation that
+Spark combines map-side.
 """
 
 from __future__ import annotations

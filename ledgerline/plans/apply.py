@@ -13,8 +13,9 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import cascade, guards, settlement
+from ledgerline.operators import cascade, guards, inserts, settlement
 from ledgerline.plans.ingest import ingest_requests
 from ledgerline.plans.reports_batch import write_reports
 from ledgerline.schema import TABLE_ORDER
@@ -88,6 +89,14 @@ def append_rows(
     return added | commit_once(spark, os.path.join(out, "table"), lambda: {name: table.unionByName(added["new"])})
 
 
+def insert_cards(spark: SparkSession, bank: Bank, new_cards: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the status of every new card, and the cards table with the accepted ones appended."""
+    judged = commit_once(spark, os.path.join(out, "new"), lambda: {"statuses": inserts.insert_cards(bank, new_cards)})
+    accepted = judged["statuses"].where(F.col("status") == settlement.OK)
+    rows = accepted.select(F.col("card_id").alias("id"), "number", "account_id", "balance")
+    return judged | commit_once(spark, os.path.join(out, "table"), lambda: {"cards": bank.cards.unionByName(rows)})
+
+
 def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str | None) -> DataFrame:
     """A whole banking day: ingest, credits, transfers, adjustments, snapshot and reports.
 
@@ -126,5 +135,5 @@ def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str |
 
 __all__ = [
     "banking_day_close", "settle_credits", "settle_transfers", "settle_adjustments", "bulk_adjust_tables",
-    "delete_cascading", "remove_orphans", "append_rows",
+    "delete_cascading", "remove_orphans", "append_rows", "insert_cards",
 ]

@@ -220,6 +220,11 @@ def insert_cities(spark: SparkSession, root: str, names: list[str]) -> DataFrame
     return apply.append_rows(spark, bank.cities, lambda: inserts.insert_cities(bank, names), "cities", out)["new"]
 
 
+def insert_cards(spark: SparkSession, root: str, new_cards: DataFrame) -> DataFrame:
+    """Insert cards that carry money. ``new_cards`` must come from files under ``root``, which name the run."""
+    return apply.insert_cards(spark, read_bank(spark, root), new_cards, _out(spark, "insert_cards", root))["statuses"]
+
+
 def issue_cards(spark: SparkSession, root: str) -> DataFrame:
     bank = read_bank(spark, root)
     return apply.append_rows(spark, bank.cards, lambda: inserts.issue_cards(bank), "cards", _out(spark, "issue_cards", root))["new"]

@@ -123,6 +123,9 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "city_bank_branches": ("city_id", "bank_branch_id"),
 }
 
+# Balance of a new account or card when none is given; an explicit NULL stays NULL.
+DEFAULT_BALANCE = 0
+
 # Amount the social-state credit adds to each account.
 CREDIT_AMOUNT = 10
 

@@ -58,24 +58,31 @@ def make_bank(spark, **rows) -> Bank:
     return Bank(**{name: spark.createDataFrame(rows.get(name, []), TABLES[name]) for name in TABLES})
 
 
-def seed_bank(spark) -> Bank:
-    """The five-row seed snapshot: one fixed outcome of random seeding."""
+def small_bank(spark) -> Bank:
+    """A snapshot that keeps every rule and has one case of each kind.
+
+    Two accounts of one client hold equal balances, one account is full, one has
+    no known balance; two cities differ in case only; a social state has no
+    client, a client no account, a bank no branch and a city no bank.
+    """
     return make_bank(
         spark,
-        social_states=[(1, "student"), (2, "pensioner"), (3, "disabled"), (4, "veteran"), (5, "worker")],
-        cities=[(1, "Minsk"), (2, "Gomel"), (3, "Mozyr"), (4, "Zhitomir"), (5, "Brest")],
-        banks=[(1, "Alfa-bank"), (2, "Belarusbank"), (3, "Belinvestbank"), (4, "Razvodilovobank"), (5, "MTB-bank")],
-        bank_clients=[(i, f"Fullname{i}", s) for i, s in zip(range(1, 6), [5, 1, 5, 2, 1])],
-        accounts=[(i, c, b, d(1000 * i)) for i, c, b in zip(range(1, 6), [1, 1, 2, 4, 3], [2, 1, 2, 5, 3])],
-        cards=[(i, f"number{i}", i, d(500 * i)) for i in range(1, 6)],
-        bank_branches=[(i, f"branch{i}", b) for i, b in zip(range(1, 6), [2, 2, 1, 5, 3])],
-        city_bank_branches=[(i, c, br) for i, c, br in zip(range(1, 6), [2, 2, 1, 2, 2], [1, 2, 3, 4, 4])],
+        social_states=[(1, "apprentice"), (2, "retired"), (3, "employed"), (4, "carer")],
+        cities=[(1, "Oakford"), (2, "Elmstead"), (3, "oakford"), (4, "Harrowby")],
+        banks=[(1, "North Savings"), (2, "Harbour Credit"), (3, "Paper Bank")],
+        bank_clients=[(1, "Ada Wren", 3), (2, "Bo Marsh", 1), (3, "Cy Holt", 3), (4, "Dee Fenn", 2)],
+        accounts=[(10, 1, 1, d(300)), (11, 1, 2, d(300)), (12, 2, 1, d(50)), (13, 3, 2, None)],
+        cards=[(1, "4000-01", 10, d(120)), (2, "4000-02", 11, d(30)), (3, "4000-03", 12, d(50)),
+               (4, "4000-04", 13, d(5)), (5, "4000-05", 10, None)],
+        bank_branches=[(1, "Quay", 1), (2, "Mill", 1), (3, "Dock", 2)],
+        city_bank_branches=[(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 2), (5, 3, 3)],
     )
 
 
 def edge_bank(spark) -> Bank:
-    """Seed snapshot with accounts and cards replaced by hand-picked edge cases."""
-    base = seed_bank(spark)
+    """The small snapshot with clients, accounts and cards around the limits of the card rule."""
+    base = small_bank(spark)
+    clients = [(1, "Ada", 3), (2, "Bo", 1), (3, "Cy", 3), (4, "Dee", 2), (5, "Eli", 1)]
     accounts = [
         (1, 1, 1, d(100)), (2, 1, 1, d(100)), (3, 2, 1, d(100)), (4, 3, 1, d(100)),
         (5, 4, 1, d(100)), (6, 5, 1, None), (7, 5, 1, d(100)), (8, 2, 1, d("200.5")),
@@ -86,6 +93,7 @@ def edge_bank(spark) -> Bank:
         (9, "n9", 8, d("190.25")), (10, "n10", 8, d(-50)),
     ]
     return base.with_tables(
+        bank_clients=spark.createDataFrame(clients, TABLES["bank_clients"]),
         accounts=spark.createDataFrame(accounts, TABLES["accounts"]),
         cards=spark.createDataFrame(cards, TABLES["cards"]),
     )

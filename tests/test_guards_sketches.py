@@ -9,6 +9,7 @@ from ledgerline.operators import guards_sql as GS
 from ledgerline.operators import sketches as K
 from ledgerline.operators import sketches_sql as KS
 from ledgerline.schema import FEEDS
+from ledgerline.schema import TABLES
 from ledgerline.sources.tables import read_bank, read_feed
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, d, duck_rows, edge_bank, rows_of
@@ -81,3 +82,10 @@ def test_sketches_within_bounds(spark, dataset):
         assert abs(est - counts[account_id]) <= 0.001 * total
     heavy = {a for a, c in counts.items() if c > total / 10}
     assert heavy <= {a for a, _ in top}
+
+
+def test_quantiles_are_exact_balances(spark):
+    large = d("123456789012345.6789")
+    accounts = spark.createDataFrame([(1, 1, 1, large), (2, 1, 1, d(-5)), (3, 1, 2, None)], TABLES["accounts"])
+    assert rows_of(K.approx_balance_quantiles_per_bank(edge_bank(spark).with_tables(accounts=accounts))) == [
+        (1, d(-5), large, large)]

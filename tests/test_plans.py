@@ -31,6 +31,21 @@ def test_ingest_requests(spark, scratch_dir):
     assert again == stats
 
 
+def test_ingest_quarantines_rows_as_they_came(spark, scratch_dir):
+    root, out = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "out")
+    for feed in ("credit_requests", "balance_adjustments"):
+        read_feed(spark, _root("sf0.001"), feed).write.parquet(os.path.join(root, f"{feed}.parquet"))
+    # Amounts made up for the test: one keeps its value, one has too many decimals, one is no number.
+    rows = [("1", 1, 1, "2.50"), ("2", 1, 1, "0.12345"), ("3", 1, 1, "ten"), (None, 1, 1, "1")]
+    raw = spark.createDataFrame(rows, "seq string, account_id long, card_id long, amount string")
+    raw.withColumn("requested_at", F.lit("2026-06-01 00:00:00")).write.parquet(os.path.join(root, "transfer_requests.parquet"))
+    stats = {r[0]: r[1:] for r in rows_of(jobs.ingest_requests(spark, root, out))}
+    assert stats["transfer_requests"] == (4, 1, 0, 3)
+    bad = spark.read.parquet(os.path.join(out, "quarantine", "transfer_requests"))
+    assert {(r.row.seq, r.row.amount, *r.reasons) for r in bad.collect()} == {
+        ("2", "0.12345", "bad_amount"), ("3", "ten", "bad_amount"), (None, "1", "null_seq")}
+
+
 def test_load_bank_tables(spark, scratch_dir):
     root = _root()
     stats = rows_of(jobs.load_bank_tables(spark, root, scratch_dir))

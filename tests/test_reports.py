@@ -6,39 +6,37 @@ from ledgerline.operators import reports as R
 from ledgerline.operators import reports_sql as S
 from ledgerline.sources.tables import read_bank
 from tests.conftest import data_root
-from tests.helpers import assert_same_rows, d, duck_rows, edge_bank, rows_of, seed_bank
+from tests.helpers import assert_same_rows, d, duck_rows, edge_bank, rows_of, small_bank
 
 DATASETS = [d for d in ["sf0.001", "odd"] if os.path.isdir(os.path.join(data_root(), d))]
 
 
-def test_seed_reports(spark):
-    bank = seed_bank(spark)
-    assert sorted(rows_of(R.banks_in_city(bank, "Gomel"))) == [("Belarusbank",), ("MTB-bank",)]
+def test_small_reports(spark):
+    bank = small_bank(spark)
+    assert sorted(rows_of(R.banks_in_city(bank, "Oakford"))) == [("Harbour Credit",), ("North Savings",)]
+    assert rows_of(R.banks_in_city(bank, "oakford")) == [("Harbour Credit",)]
     assert_same_rows(
         rows_of(R.card_listing(bank)),
-        [("Fullname1", d(500), "Belarusbank"), ("Fullname1", d(1000), "Alfa-bank"),
-         ("Fullname2", d(1500), "Belarusbank"), ("Fullname4", d(2000), "MTB-bank"),
-         ("Fullname3", d(2500), "Belinvestbank")],
+        [("Ada Wren", d(120), "North Savings"), ("Ada Wren", None, "North Savings"),
+         ("Ada Wren", d(30), "Harbour Credit"), ("Bo Marsh", d(50), "North Savings"),
+         ("Cy Holt", d(5), "Harbour Credit")],
     )
+    # The two accounts with equal balances pool their cards; the full and the unknown one are not listed.
+    assert rows_of(R.underallocated_accounts(bank)) == [("Ada Wren", d(150), d(300))]
+    counts = [("apprentice", 1), ("carer", 0), ("employed", 4), ("retired", 0)]
+    assert_same_rows(rows_of(R.cards_per_social_state(bank)), counts)
+    assert rows_of(R.cards_per_social_state_sorted(bank)) == counts
     assert_same_rows(
-        rows_of(R.underallocated_accounts(bank)),
-        [("Fullname1", d(500), d(1000)), ("Fullname1", d(1000), d(2000)), ("Fullname2", d(1500), d(3000)),
-         ("Fullname4", d(2000), d(4000)), ("Fullname3", d(2500), d(5000))],
+        rows_of(R.free_money(bank)),
+        [("Ada Wren", d(180)), ("Ada Wren", d(270)), ("Bo Marsh", d(0)), ("Cy Holt", None)],
     )
-    expected_counts = [("disabled", 0), ("pensioner", 1), ("student", 1), ("veteran", 0), ("worker", 3)]
-    assert_same_rows(rows_of(R.cards_per_social_state(bank)), expected_counts)
-    assert rows_of(R.cards_per_social_state_sorted(bank)) == expected_counts
     assert_same_rows(
-        rows_of(R.free_money(bank)),
-        [("Fullname1", d(500)), ("Fullname1", d(1000)), ("Fullname2", d(1500)), ("Fullname4", d(2000)),
-         ("Fullname3", d(2500))],
+        rows_of(R.balances_by_social_state(bank, 3)), [("Ada Wren", d(300)), ("Ada Wren", d(300)), ("Cy Holt", None)]
     )
     assert_same_rows(
-        rows_of(R.balances_by_social_state(bank, 5)),
-        [("Fullname1", d(1000)), ("Fullname1", d(2000)), ("Fullname3", d(5000))],
+        rows_of(R.account_cards(bank, 10)), [("Ada Wren", d(300), d(120)), ("Ada Wren", d(300), None)]
     )
-    assert rows_of(R.account_cards(bank, 1)) == [("Fullname1", d(1000), d(500))]
-    assert rows_of(R.card_position(bank, 5)) == [(d(5000), 5, d(2500))]
+    assert rows_of(R.card_position(bank, 3)) == [(d(50), 3, d(50))]
     assert rows_of(R.balances_by_social_state(bank, 99)) == []
 
 
@@ -46,12 +44,12 @@ def test_edge_reports(spark):
     bank = edge_bank(spark)
     assert_same_rows(
         rows_of(R.underallocated_accounts(bank)),
-        [("Fullname4", d(0), d(100)), ("Fullname2", d("140.25"), d("200.5"))],
+        [("Dee", d(0), d(100)), ("Bo", d("140.25"), d("200.5"))],
     )
     assert_same_rows(
         rows_of(R.free_money(bank)),
-        [("Fullname1", d(40)), ("Fullname2", None), ("Fullname3", d(0)), ("Fullname4", d(100)),
-         ("Fullname5", None), ("Fullname2", d("60.25"))],
+        [("Ada", d(40)), ("Bo", None), ("Cy", d(0)), ("Dee", d(100)),
+         ("Eli", None), ("Bo", d("60.25"))],
     )
     empty_cards = bank.with_tables(cards=bank.cards.limit(0))
     assert rows_of(R.free_money(empty_cards)) == []
@@ -60,8 +58,8 @@ def test_edge_reports(spark):
     status = dict((r[0], r[4]) for r in rows_of(R.account_allocation_status(bank)))
     assert status == {1: "below", 2: "below", 3: "no_cards", 4: "equal", 5: "below", 6: "unknown",
                       7: "unknown", 8: "below"}
-    assert rows_of(R.banks_in_city(bank, "gomel")) == []
-    assert len(rows_of(R.banks_in_city_any_case(bank, "gomel  "))) == 2
+    assert rows_of(R.banks_in_city(bank, "OAKFORD")) == []
+    assert len(rows_of(R.banks_in_city_any_case(bank, "OAKFORD  "))) == 2
     assert rows_of(R.banks_in_city(bank, None)) == []
 
 

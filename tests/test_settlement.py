@@ -3,11 +3,11 @@ import os
 import pytest
 
 from ledgerline.operators import settlement as X
-from ledgerline.schema import FEEDS
+from ledgerline.schema import FEEDS, TABLES
 from ledgerline.sources.tables import read_bank, read_feed
 from tests import brute
 from tests.conftest import data_root
-from tests.helpers import d, edge_bank, rows_of, seed_bank
+from tests.helpers import d, edge_bank, rows_of, small_bank
 
 DATASETS = [x for x in ["sf0.001", "odd"] if os.path.isdir(os.path.join(data_root(), x))]
 
@@ -33,16 +33,37 @@ def test_edge_transfers(spark):
     assert cards[8] is None and cards[9] == d("190.25")
 
 
-def test_seed_transfer_and_credit(spark):
-    bank = seed_bank(spark)
-    result = X.transfer_to_cards(bank, _transfers(spark, [(1, 1, 1, d(60))]))
-    assert rows_of(result.statuses) == [(1, 1, 1, d(60), "ok")]
-    assert {r[0]: r[3] for r in rows_of(result.bank.cards)}[1] == d(560)
-    credits = spark.createDataFrame([(1, 5, None), (2, 3, None), (3, 99, None)], FEEDS["credit_requests"])
+def test_transfer_and_credit(spark):
+    bank = small_bank(spark)
+    result = X.transfer_to_cards(bank, _transfers(spark, [(1, 10, 1, d(60))]))
+    assert rows_of(result.statuses) == [(1, 10, 1, d(60), "ok")]
+    assert {r[0]: r[3] for r in rows_of(result.bank.cards)}[1] == d(180)
+    credits = spark.createDataFrame([(1, 3, None), (2, 4, None), (3, 99, None)], FEEDS["credit_requests"])
     out = X.credit_social_state(bank, credits)
-    assert sorted(rows_of(out.statuses)) == [(1, 5, "ok"), (2, 3, "ok"), (3, 99, "no_such_social_state")]
+    assert sorted(rows_of(out.statuses)) == [(1, 3, "ok"), (2, 4, "ok"), (3, 99, "no_such_social_state")]
     balances = {r[0]: r[3] for r in rows_of(out.bank.accounts)}
-    assert balances == {1: d(1010), 2: d(2010), 3: d(3000), 4: d(4000), 5: d(5010)}
+    assert balances == {10: d(310), 11: d(310), 12: d(50), 13: None}
+
+
+def test_card_without_balance_waits_for_room(spark):
+    """A card with a NULL balance takes no money, yet nothing passes while the other cards exceed the account."""
+    bank = small_bank(spark)
+    over = bank.with_tables(accounts=spark.createDataFrame([(10, 1, 1, d(100))], TABLES["accounts"]))
+    reqs = _transfers(spark, [(1, 10, 5, d(1)), (2, 10, 1, d(-20)), (3, 10, 5, d(1))])
+    assert sorted((r[0], r[4]) for r in rows_of(X.transfer_to_cards(over, reqs).statuses)) == [
+        (1, "insufficient_funds"), (2, "ok"), (3, "ok")]
+
+
+def test_adjustments_keep_large_ids(spark):
+    big = 2**53 + 1
+    accounts = spark.createDataFrame([(big, 1, 1, d(100))], TABLES["accounts"])
+    cards = spark.createDataFrame([(big, "a", big, d(90))], TABLES["cards"])
+    reqs = spark.createDataFrame(
+        [(1, big, None, d(-10), None), (2, None, big, d(5), None), (3, big, None, d(5), None), (4, None, big, d(5), None)],
+        FEEDS["balance_adjustments"])
+    result = X.apply_balance_adjustments(small_bank(spark).with_tables(accounts=accounts, cards=cards), reqs)
+    assert sorted((r[0], r[1], r[2], r[4]) for r in rows_of(result.statuses)) == [
+        (1, big, None, "ok"), (2, None, big, "insufficient_funds"), (3, big, None, "ok"), (4, None, big, "ok")]
 
 
 def _dicts(df):
