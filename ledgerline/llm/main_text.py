@@ -160,10 +160,10 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for key, host, html in zip(batch.column("page_key").to_pylist(), batch.column("host").to_pylist(), texts(batch.column("html"))):
             seen: set[int] = set()
-            main_text(html, seen=seen)
-            rows += [(key, host, subtree) for subtree in seen]
-        types = (pa.int64(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["page_key", "host", "subtree"])
+            page_text = xxhash.xxh3_64_intdigest(main_text(html, seen=seen)) >> 1
+            rows += [(key, host, subtree, page_text) for subtree in seen]
+        types = (pa.int64(), pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["page_key", "host", "subtree", "page_text"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,22 +179,24 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     and reader comments go by element name, role and class name. What a site
     repeats without saying so is found by counting: subtrees of container
     elements (``div``, ``section``, ``ul``, ...) are hashed and counted per host,
-    and those on at least ``min_pages`` pages and ``min_share`` of the host's
-    pages are deleted. Paragraphs, headings and whole articles are never
-    counted as template, however often they recur.
+    and those in at least ``min_pages`` different page texts, and as many as
+    ``min_share`` of the host's pages, are deleted. Copies of a page have one
+    text and count once, so an article that recurs as a whole stays. Paragraphs
+    and headings are never counted as template, however often they recur.
 
     ``pages`` needs page_id, url and html; other columns are ignored. A null or
     empty page has an empty text; pages without a host in their url form one
-    group. Repeated rows count as pages each and give equal texts.
+    group. Repeated rows give equal texts.
 
     Returns page_id, url and text: one line per block, character references
     decoded, white space inside a block as one space.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page_key"), host.alias("host"))
-    subtrees = materialize(pages.mapInArrow(_subtrees, "page_key long, host string, subtree long"), "page-subtrees")
+    subtrees = materialize(pages.mapInArrow(_subtrees, "page_key long, host string, subtree long, page_text long"), "page-subtrees")
     size = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    holders = subtrees.select("host", "subtree", "page_text").distinct()
+    counts = holders.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     common = counts.join(size, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
     template = subtrees.join(common, ["host", "subtree"]).groupBy("page_key").agg(F.collect_set("subtree").alias("template"))
     return pages.drop("host").join(template, "page_key", "left").mapInArrow(_extract, _output(pages))

@@ -183,6 +183,13 @@ def test_main_text(spark):
     assert rows(extract_main_text(pages.limit(0))) == []
 
 
+def test_main_text_keeps_articles_that_recur_as_a_whole(spark):
+    """Made-up pages: one article at many addresses, wrapped in a container."""
+    page = "<article><div><h1>Title</h1><p>All of the text.</p></div></article>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i in range(12)], "page_id long, url string, html string")
+    assert [row["text"] for row in extract_main_text(pages).collect()] == ["Title\nAll of the text."] * 12
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
