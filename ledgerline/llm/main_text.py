@@ -18,9 +18,10 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^
 _SPACE = re.compile(r"[\s]+")
 #: Elements without content, and those whose content is not markup.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset("script style textarea title noscript template iframe svg".split())
+_RAW = frozenset("script style textarea title noscript iframe".split())
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in _RAW}
 #: Elements that are never main text.
-_FURNITURE = frozenset("head nav header footer aside form button select dialog menu object canvas audio video map".split()) | _RAW
+_FURNITURE = frozenset("head nav header footer aside form button select dialog menu object canvas audio video map template svg".split()) | _RAW
 #: The same by role, and by words in class names and ids.
 _ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|form|dialog|alert|menu)", re.I)
 _NAMES = re.compile(
@@ -33,33 +34,56 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 #: Elements that stay inside the line; all others start a new block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a following one of the same kind ends.
-_CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_CLOSES = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
+    **dict.fromkeys(("tbody", "thead", "tfoot"), {"tbody", "thead", "tfoot", "tr", "td", "th"}),
+}
 #: Elements that end an open paragraph.
-_ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+_ENDS_P = frozenset(
+    "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section "
+    "summary table ul".split()
+)
 #: Elements that hold writing; a short one may recur on a site without being part of its template.
 _WRITING = _INLINE | frozenset("article body br dd dt h1 h2 h3 h4 h5 h6 html li main p pre td th tr blockquote tbody".split())
 
 
 class _Element:
-    __slots__ = ("name", "parts", "article", "text", "inline")
+    __slots__ = ("name", "parts", "article")
 
     def __init__(self, name: str):
         self.name, self.parts, self.article = name, [], name in ("article", "main")
 
 
+def _end_open(stack: list[_Element], name: str) -> None:
+    """Take off the stack what the start of an element ends although it has no end tag."""
+    ends = _CLOSES.get(name, frozenset())
+    # Cells and rows end with everything in them, list items only across plain containers.
+    in_table = "td" in ends
+    first = None
+    for i in range(len(stack) - 1, 0, -1):
+        other = stack[i].name
+        if other in ends:
+            first = i
+        elif other == "table" or not (in_table or other in _INLINE or other in ("p", "div", "address")):
+            break
+    if first is not None:
+        del stack[first:]
+    if name in _ENDS_P:
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].name == "p":
+                del stack[i:]
+                break
+            # Those that end paragraphs have none open around them.
+            if stack[i].name in _ENDS_P or stack[i].name in ("td", "th", "caption", "button", "object"):
+                break
+
+
 def parse(html: str) -> _Element:
     """The element tree below the root; furniture is left out, open elements end with their parent."""
     root = _Element("html")
-    stack, at, skip, depth = [root], 0, "", 0
-    for match in _MARKUP.finditer(html):
+    stack, at = [root], 0
+    while match := _MARKUP.search(html, at):
         start, (closing, name, attributes) = match.start(), match.groups()
-        if skip:
-            # Inside furniture only its own end matters; elements of the same name may be nested.
-            if name and name.lower() == skip and (closing or skip not in _RAW):
-                depth += -1 if closing else 1
-                if not depth:
-                    skip, at = "", match.end()
-            continue
         if start > at:
             stack[-1].parts.append(html[at:start])
         at = match.end()
@@ -72,28 +96,30 @@ def parse(html: str) -> _Element:
                     del stack[i:]
                     break
             continue
+        if name in _ENDS_P or name in _CLOSES:
+            _end_open(stack, name)
         if name in _VOID:
             if name not in _INLINE:
                 stack[-1].parts.append(None)
             continue
-        if name in _FURNITURE or attributes and (_NAMES.search(attributes) or _ROLES.search(attributes) or _HIDDEN.search(attributes)) and name not in ("body", "html", "article", "main"):
+        if name in _RAW:
+            # What looks like a tag in there is none, only the element's own end counts.
             if not attributes.endswith("/"):
-                skip, depth = name, 1
-            if name not in _INLINE:
-                stack[-1].parts.append(None)
+                end = _RAW_END[name].search(html, at)
+                at = end.end() if end else len(html)
+            stack[-1].parts.append(None)
             continue
-        if name in _ENDS_P or name in _CLOSES:
-            ends = _CLOSES.get(name, frozenset()) | ({"p"} if name in _ENDS_P else frozenset())
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name in ends:
-                    del stack[i:]
-                    break
-                if stack[i].name not in _INLINE:
-                    break
         element = _Element(name)
-        stack[-1].parts.append(element)
+        if name in _FURNITURE or attributes and (_NAMES.search(attributes) or _ROLES.search(attributes) or _HIDDEN.search(attributes)) and name not in ("body", "html", "article", "main"):
+            # Furniture is read like the rest, so that it ends where it should, but is not part of the tree.
+            if name not in _INLINE:
+                stack[-1].parts.append(None)
+            if attributes.endswith("/"):
+                continue
+        else:
+            stack[-1].parts.append(element)
         stack.append(element)
-    if not skip and at < len(html):
+    if at < len(html):
         rest = html[at:]
         stack[-1].parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest))
     return root

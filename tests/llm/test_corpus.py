@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerline.llm import decontaminate, exact_dedup, language, licenses, line_dedup, near_duplicates, packing, quality, stages, token_files
-from ledgerline.llm.main_text import extract_main_text
+from ledgerline.llm.main_text import extract_main_text, main_text
 from ledgerline.llm.queries import tokenizer_path
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -190,6 +190,16 @@ def test_main_text_keeps_articles_that_recur_as_a_whole(spark):
     assert [row["text"] for row in extract_main_text(pages).collect()] == ["Title\nAll of the text."] * 12
 
 
+@pytest.mark.parametrize("skipped", [
+    "<script>for(i=0;i<n;i++){s+=i}</script>", "<nav><script>if(a<b)c='</nav>'</script>Menu</nav>", "<p class=ad>Buy<p>", "<p class=ad>Buy<div></div>",
+    "<ul><li class=share>Share<li>", "<ul><li class=share><p>Share<li>", "<ul><li class=share>Share</ul>", "<table><tr class=ad><td>Buy<tr><td>", "<table><td class=ad><div>Buy<td>",
+    "<div><p class=ad>Buy</div>", "<svg><svg></svg><title>Icon</title>x</svg>",
+])
+def test_main_text_goes_on_after_skipped_elements(skipped):
+    """Made-up pages."""
+    assert main_text(f"<article><p>Before</p>{skipped}After<p>More</p><p>End</p></article>") == "Before\nAfter\nMore\nEnd"
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
