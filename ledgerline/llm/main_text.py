@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -22,14 +23,23 @@ _RAW = frozenset("script style textarea title noscript iframe".split())
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in _RAW}
 #: Elements that are never main text.
 _FURNITURE = frozenset("head nav header footer aside form button select dialog menu object canvas audio video map template svg".split()) | _RAW
-#: The same by role, and by words in class names and ids.
+#: The same by role, and by class names and ids.
 _ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|form|dialog|alert|menu)", re.I)
-_NAMES = re.compile(
-    r"\b(?:class|id)\s*=\s*(?:[\"'][^\"']*?|)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|header|footer|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|"
-    r"disqus|replies|login|signup|search)(?![a-z])",
-    re.I,
+_NAMES = re.compile(r"(?:^|(?<=[\s\"']))(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+#: Words of which a name must hold one to mean furniture.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs header footer sidebar "
+    "cookie cookies consent notice popup modal newsletter subscribe share sharing social related recommended comment comments disqus replies login signup search".split()
 )
+#: Words that may stand beside them. Any other word gives the name another meaning: has-sidebar, no-comments, social-studies.
+_PLAIN_WORDS = frozenset(
+    "area articles bar body block box btn button buttons container form global google icons inner item items links list main media mobile module outer overlay panel posts "
+    "primary secondary section site slot stories sub thread top bottom unit widget widgets wrap wrapper".split()
+)
+#: Words that do so except beside "header", since the header of an article holds its title.
+_ARTICLE_WORDS = frozenset("article blog entry news page post story".split())
+#: Elements that only their own name makes furniture.
+_NEVER_SKIPPED = frozenset(("body", "html", "article", "main"))
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 #: Elements that stay inside the line; all others start a new block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
@@ -47,11 +57,26 @@ _ENDS_P = frozenset(
 _WRITING = _INLINE | frozenset("article body br dd dt h1 h2 h3 h4 h5 h6 html li main p pre td th tr blockquote tbody".split())
 
 
+@lru_cache(100_000)
+def _means_furniture(name: str) -> bool:
+    """Whether a single class name or id says that an element is furniture."""
+    # Single letters are prefixes or sizes, as in c-footer and ad-300x250.
+    words = {word for word in re.split(r"[\W\d_]+", name.lower()) if len(word) > 1}
+    found = words & _FURNITURE_WORDS
+    return bool(found) and words <= found | _PLAIN_WORDS | (frozenset() if "header" in found else _ARTICLE_WORDS)
+
+
+def _named_furniture(attributes: str) -> bool:
+    return any(_means_furniture(name) for value in _NAMES.findall(attributes) for name in value.strip("\"'").split())
+
+
 class _Element:
-    __slots__ = ("name", "parts", "article")
+    __slots__ = ("name", "parts", "article", "within")
 
-    def __init__(self, name: str):
+    def __init__(self, name: str, within: int = 0):
         self.name, self.parts, self.article = name, [], name in ("article", "main")
+        #: Number of the innermost furniture that holds the parts, 0 for none.
+        self.within = within
 
 
 def _end_open(stack: list[_Element], name: str) -> None:
@@ -79,8 +104,17 @@ def _end_open(stack: list[_Element], name: str) -> None:
 
 
 def parse(html: str) -> _Element:
-    """The element tree below the root; furniture is left out, open elements end with their parent."""
+    """The element tree below the root; furniture is left empty, open elements end with their parent.
+
+    An element around the page's article is no furniture, whatever its name. If
+    the page marks several articles, those within the least furniture count, so
+    that lists of comments or of other articles beside it stay out.
+    """
     root = _Element("html")
+    # By number: the element, the number of the furniture around it, how deep it is. Numbers, since references upwards would keep trees alive.
+    skipped: list[tuple[_Element, int, int]] = [(root, 0, 0)]
+    # For each kind, the numbers of the furniture around its elements.
+    articles: dict[str, set[int]] = {"article": set(), "main": set()}
     stack, at = [root], 0
     while match := _MARKUP.search(html, at):
         start, (closing, name, attributes) = match.start(), match.groups()
@@ -96,6 +130,8 @@ def parse(html: str) -> _Element:
                     del stack[i:]
                     break
             continue
+        if stack[-1].name == "head" and name not in _RAW and name not in _VOID and name != "template":
+            stack.pop()
         if name in _ENDS_P or name in _CLOSES:
             _end_open(stack, name)
         if name in _VOID:
@@ -109,19 +145,36 @@ def parse(html: str) -> _Element:
                 at = end.end() if end else len(html)
             stack[-1].parts.append(None)
             continue
-        element = _Element(name)
-        if name in _FURNITURE or attributes and (_NAMES.search(attributes) or _ROLES.search(attributes) or _HIDDEN.search(attributes)) and name not in ("body", "html", "article", "main"):
-            # Furniture is read like the rest, so that it ends where it should, but is not part of the tree.
+        named = bool(attributes) and _named_furniture(attributes)
+        furniture = name in _FURNITURE or bool(attributes) and name not in _NEVER_SKIPPED and bool(named or _ROLES.search(attributes) or _HIDDEN.search(attributes))
+        if furniture and attributes.endswith("/"):
             if name not in _INLINE:
                 stack[-1].parts.append(None)
-            if attributes.endswith("/"):
-                continue
+            continue
+        within = stack[-1].within
+        if furniture:
+            element = _Element(name, len(skipped))
+            skipped.append((element, within, skipped[within][2] + 1))
         else:
-            stack[-1].parts.append(element)
+            element = _Element(name, within)
+            # An article that is named a comment or an advert is not what its page is about.
+            if name == "main" or name == "article" and not named:
+                articles[name].add(within)
+        stack[-1].parts.append(element)
         stack.append(element)
     if at < len(html):
         rest = html[at:]
         stack[-1].parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest))
+    kept = {0}
+    for places in articles.values():
+        least = min((skipped[i][2] for i in places), default=0)
+        for i in places:
+            while i not in kept and skipped[i][2] <= least:
+                kept.add(i)
+                i = skipped[i][1]
+    for i, (element, _, _) in enumerate(skipped):
+        if i not in kept:
+            element.parts = []
     return root
 
 

@@ -200,6 +200,17 @@ def test_main_text_goes_on_after_skipped_elements(skipped):
     assert main_text(f"<article><p>Before</p>{skipped}After<p>More</p><p>End</p></article>") == "Before\nAfter\nMore\nEnd"
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content has-sidebar'", "div id=no-comments", "div class=social-studies", "div class='with-header'", "div class=sidebar", "form id=page", "div data-id=menu",
+])
+def test_main_text_keeps_what_wrappers_hold(wrapper):
+    """Made-up pages."""
+    story, beside = "<article><p>Story</p></article>", "<div class=related-posts><article>Other</article></div><ol id=comment-list><li><article class=comment-body>Nice</article></ol>"
+    assert main_text(f"<head><title>T</title><body><{wrapper}>{story}{beside}</div></form>") == "Story"
+    if wrapper not in ("div class=sidebar", "form id=page"):
+        assert main_text(f"<{wrapper}><p>Story</p><div class='site-footer'>Imprint</div><div class='ad-300x250'>Buy</div></div>") == "Story"
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
