@@ -251,17 +251,17 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """Extract the article of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments go by element name, role and class name. What a site
     repeats without saying so is found by counting: subtrees of container
     elements (``div``, ``section``, ``ul``, ...) are hashed and counted per host,
-    and those in at least ``min_pages`` different page texts, and as many as
-    ``min_share`` of the host's pages, are deleted. Copies of a page have one
-    text and count once, so an article that recurs as a whole stays. Paragraphs
-    and headings are never counted as template, however often they recur.
+    and those in at least ``min_pages`` different page texts are deleted, however
+    large the host is. Copies of a page have one text and count once, so an
+    article that recurs as a whole stays. Paragraphs and headings are never
+    counted as template, however often they recur.
 
     ``pages`` needs page_id, url and html; other columns are ignored. A null or
     empty page has an empty text; pages without a host in their url form one
@@ -273,10 +273,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page_key"), host.alias("host"))
     subtrees = materialize(pages.mapInArrow(_subtrees, "page_key long, host string, subtree long, page_text long"), "page-subtrees")
-    size = pages.groupBy("host").agg(F.count("*").alias("pages"))
     holders = subtrees.select("host", "subtree", "page_text").distinct()
-    counts = holders.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    common = counts.join(size, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
+    common = holders.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("host", "subtree")
     template = subtrees.join(common, ["host", "subtree"]).groupBy("page_key").agg(F.collect_set("subtree").alias("template"))
     return pages.drop("host").join(template, "page_key", "left").mapInArrow(_extract, _output(pages))
 

@@ -190,6 +190,14 @@ def test_main_text_keeps_articles_that_recur_as_a_whole(spark):
     assert [row["text"] for row in extract_main_text(pages).collect()] == ["Title\nAll of the text."] * 12
 
 
+def test_main_text_drops_template_blocks_of_one_section_of_a_large_site(spark):
+    """Made-up pages: 12 of 400 hold the same box."""
+    page = "<article><p>Text {0}</p>{1}</article>"
+    rows_in = [(i, f"http://a.example/{i}", page.format(i, "<div>Call now</div>" if i < 12 else "")) for i in range(400)]
+    pages = spark.createDataFrame(rows_in, "page_id long, url string, html string")
+    assert {row["page_id"]: row["text"] for row in extract_main_text(pages).collect()} == {i: f"Text {i}" for i in range(400)}
+
+
 @pytest.mark.parametrize("skipped", [
     "<script>for(i=0;i<n;i++){s+=i}</script>", "<nav><script>if(a<b)c='</nav>'</script>Menu</nav>", "<p class=ad>Buy<p>", "<p class=ad>Buy<div></div>",
     "<ul><li class=share>Share<li>", "<ul><li class=share><p>Share<li>", "<ul><li class=share>Share</ul>", "<table><tr class=ad><td>Buy<tr><td>", "<table><td class=ad><div>Buy<td>",
