@@ -20,6 +20,8 @@ _LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Bytes of text that are judged together, about a paragraph.
 SEGMENT = 400
+#: Lead that a prediction needs. Labelled texts that stay below are a few words long or of mixed language.
+MIN_LEAD = 0.1
 
 
 def _words(text: str) -> bytes:
@@ -93,7 +95,7 @@ class CompressionClassifier:
         return self._languages[best], min(1.0, float(shares[best])), float(shares[best] - second)
 
 
-def identify_languages(docs: DataFrame, classifier: CompressionClassifier, min_lead: float = 0.0) -> DataFrame:
+def identify_languages(docs: DataFrame, classifier: CompressionClassifier, min_lead: float = MIN_LEAD) -> DataFrame:
     """Predict the language of every whole text.
 
     ``docs`` needs ``text``. A text that is null or has no letter is ``und``. A

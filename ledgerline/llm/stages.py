@@ -24,7 +24,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_language(docs: DataFrame) -> DataFrame:
-    """Drop texts that no language fits better than the others, among them those without letters.
+    """Drop texts that no language fits clearly better than the others, among them those without letters.
 
     The languages are learnt from the column ``lang`` of the same documents.
     """

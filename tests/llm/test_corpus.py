@@ -233,6 +233,14 @@ def test_languages_and_quality_on_held_out_rows(spark):
     assert all(0 <= row["quality_score"] <= 1 for row in quality.score_quality(odd, ranker).collect())
 
 
+def test_language_stage_drops_texts_without_clear_lead(spark):
+    """Made-up texts: one in each language and one in both, in parts of nearly equal length."""
+    english = "The children are in the house and the others went out to play in the garden with their friends. " * 5
+    german = "Die Kinder sind heute zu Hause, aber unsere Nachbarn gehen lieber mit ihrem Hund durch den Wald. " * 5
+    docs = spark.createDataFrame([(1, english, "en"), (2, german, "de"), (3, english + german, None)], "doc_id long, text string, lang string")
+    assert sorted(row["doc_id"] for row in stages.keep_known_language(docs).collect()) == [1, 2]
+
+
 def test_stages_keep_clean_documents_and_columns(docs):
     kept = stages.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
