@@ -32,13 +32,15 @@ def learn_dictionaries(labelled: DataFrame, texts_per_language: int = 100) -> di
     """Example text of each language, for use as a raw-content dictionary.
 
     ``labelled`` has ``text`` and ``lang``. A language is represented by at most
-    ``texts_per_language`` whole texts, those with the smallest hashes, so what
+    ``texts_per_language`` different whole texts, those with the smallest hashes, so what
     comes to the driver depends on the number of languages alone. Rows without
     language or text teach nothing.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    rows = known.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).orderBy("lang", "rank").collect()
+    known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Chosen by hash alone, so that only the texts that teach are moved.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = known.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= texts_per_language).drop("rank")
+    rows = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "hash").collect()
     found: dict[str, list[bytes]] = {}
     for row in rows:
         found.setdefault(row["lang"], []).append(_words(row["text"]))

@@ -233,6 +233,11 @@ def test_languages_and_quality_on_held_out_rows(spark):
     assert all(0 <= row["quality_score"] <= 1 for row in quality.score_quality(odd, ranker).collect())
 
 
+def test_dictionaries_hold_different_texts(spark):
+    docs = spark.createDataFrame([("en", text) for text in ["one", "two", "three"] for _ in range(5)], "lang string, text string")
+    assert sorted(language.learn_dictionaries(docs, 3)["en"].split()) == [b"one", b"three", b"two"]
+
+
 def test_language_stage_drops_texts_without_clear_lead(spark):
     """Made-up texts: one in each language and one in both, in parts of nearly equal length."""
     english = "The children are in the house and the others went out to play in the garden with their friends. " * 5
