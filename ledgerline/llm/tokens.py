@@ -5,81 +5,120 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 #: A word with the white space before it. A text is cut only where a space or line break follows
 #: a character that isn't white space: byte-level BPE never merges across such a place.
 _WORDS = re.compile(r"(?s).[^ \n]*(?:(?<=\s)[ \n]+[^ \n]*)*")
-#: White space beside a space or line break; such texts need the pattern above.
-_RUNS = re.compile(r"\s[ \n]|[ \n]\s")
-#: Marks that are a token of their own after letters.
-_MARKS = (".", ",", "!", "?", ":", ";")
 #: Byte-level BPE spells bytes as letters: printable Latin-1 as itself, the others by letters from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
-#: Words whose ids a task keeps, about 200 bytes each.
-CACHED_WORDS = 1_000_000
+#: Up to here, lower case is one letter for another and no letter has a second spelling.
+_LAST_LATIN = "\u024f"
+#: Words kept by a worker before they make room, about 200 bytes each. Twice as many are held at most.
+CACHED_WORDS = 100_000
+
+
+class _WhiteSpaceRun(Exception):
+    """A text with white space beside a space or line break, which has to be cut with more care."""
+
+
+class _KnownWords(dict):
+    """Token ids of the words seen lately; a word that isn't there is encoded on first use.
+
+    Once ``CACHED_WORDS`` are held they become the old ones, of which only
+    those that are used again move on. Frequent words stay, rare ones go.
+    A string is a word after a space, or a line break and the word after it;
+    a tuple holds a piece that is encoded as it stands.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._tokenizer, self._spell, self._old = tokenizer, tokenizer.model.tokenize, {}
+        self.keeps_spaces = bool(self.encode_whole(" "))
+        self._any_case = self.encode_whole("A") == self.encode_whole("a")
+
+    def encode_whole(self, text: str) -> bytes:
+        """Ids of a text by the tokenizer alone."""
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word) -> bytes:
+        ids = self._old.get(word) or self._new(word)
+        if len(self) >= CACHED_WORDS:
+            self._old = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _new(self, word) -> bytes:
+        if type(word) is tuple:
+            return self.encode_whole(word[0])
+        if word.isalpha():
+            return self._letters(word, self.keeps_spaces)
+        start = word[:1] == "\n"
+        if self.keeps_spaces and (not word or word[start : start + 1].isspace() or word[-1].isspace()):
+            raise _WhiteSpaceRun
+        letters = word[start:].rstrip(punctuation)
+        if letters.isalpha() and letters.lower().isalpha():
+            end = word[start + len(letters) :]
+            ids = self[("\n",)] + self._letters(letters, False) if start else self[letters]
+            return ids + self[(end,)] if end else ids
+        return self.encode_whole(word if start or not self.keeps_spaces else " " + word)
+
+    def _letters(self, word: str, after_space: bool) -> bytes:
+        """Letters alone are one piece for the model, which is much faster than the whole tokenizer."""
+        if self._any_case:
+            lower = word.lower()
+            if not lower.isalpha() or max(lower) > _LAST_LATIN:
+                return self.encode_whole(word)
+            word = lower
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self._spell("Ġ" + word if after_space else word)]).tobytes()
 
 
 class WordTokenizer:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+    """Encodes texts with a byte-level BPE tokenizer, frequent words only once.
 
-    The ids equal those of encoding the whole text with
-    ``add_special_tokens=False``; strings that look like special tokens are
-    ordinary text. Words repeat far more often than they are new, so looking
-    them up is several times faster than encoding every text afresh.
+    The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``
+    for the whole text. Words repeat far more often than they are new, so
+    looking them up is several times faster than encoding every text afresh.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._words: dict = {}
-        self._marks = {mark: array("I", self._tokenizer.encode(mark).ids).tobytes() for mark in _MARKS}
+        tokenizer = Tokenizer.from_file(path)
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._words = _KnownWords(tokenizer)
+        self._split = self._pieces if self._words.keeps_spaces else self._plain_words
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._split(text) for text in texts]
-        known = self._words
-        found = [list(map(known.get, words)) for words in split]
-        new = {word for words, ids in zip(split, found) if None in ids for word, x in zip(words, ids) if x is None}
-        if new:
-            # Once the cache is full, new words serve this call only.
-            fresh: dict = {} if len(known) + len(new) > CACHED_WORDS else known
-            marked = {word for word in new if word[-1:] in _MARKS and word[:-1].isalpha()}
-            self._add(new - marked | {base for word in marked if (base := word[:-1]) not in known}, fresh)
-            for word in marked:
-                fresh[word] = (known.get(word[:-1]) or fresh[word[:-1]]) + self._marks[word[-1]]
-            for words, ids in zip(split, found):
-                if None in ids:
-                    ids[:] = [fresh[word] if x is None else x for word, x in zip(words, ids)]
-        return list(map(b"".join, found))
-
-    def _add(self, words: set, to: dict) -> None:
-        """Letters alone are one piece for the model; the tokenizer splits everything else."""
-        spell, rest = self._tokenizer.model.tokenize, []
-        for word in words:
-            if type(word) is str and word.isalpha():
-                tokens = spell((" " + word).encode().decode("latin-1").translate(_BYTE_LETTERS))
-                to[word] = array("I", [token.id for token in tokens]).tobytes()
-            else:
-                rest.append(word)
-        for i in range(0, len(rest), 10_000):
-            part = rest[i : i + 10_000]
-            spelled = [word[0] if type(word) is tuple else word if word[:1] == "\n" else " " + word for word in part]
-            for word, encoded in zip(part, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                to[word] = array("I", encoded.ids).tobytes()
+        return list(map(self._text, texts))
+
+    def _text(self, text: str) -> bytes:
+        known = self._words.__getitem__
+        if any(token in text for token in self._special):
+            return self._words.encode_whole(text)
+        try:
+            return b"".join(map(known, self._split(text)))
+        except _WhiteSpaceRun:
+            return b"".join(map(known, zip(_WORDS.findall(text))))
 
     @staticmethod
-    def _split(text: str) -> list:
-        """Words without the space before them; a tuple holds a piece that is spelled as it stands."""
+    def _pieces(text: str) -> list:
+        """Words without the space before them; the first one stands as it is."""
         if not text:
             return []
-        if _RUNS.search(text):
-            return [(word,) for word in _WORDS.findall(text)]
         first, *rest = text.replace("\n", " \n").split(" ")
         return [(first,), *rest] if first else rest
 
+    @staticmethod
+    def _plain_words(text: str) -> list:
+        """Words for a tokenizer that drops white space."""
+        return text.replace("\n", " ").split(" ")
+
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
