@@ -18,6 +18,7 @@ from ledgerline.llm import (
     packing,
     quality,
     token_files,
+    whitening,
 )
 from ledgerline.sources.writer import remove_at_exit, scratch_path
 
@@ -119,3 +120,23 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         digest.alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 leading whitened components of every valid embedding, one a row."""
+    vectors = whitening.fixed_point(_table(spark, root, "embeddings").select("vec_id", "embedding")).select("vec_id", "x")
+    learnt = whitening.learn_whitening(vectors, components=16)
+    if learnt is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    shares = F.array(*(F.lit(float(value / learnt.trace)) for value in learnt.values))
+    rows = whitening.whiten(vectors, learnt).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(learnt.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(learnt.identity_error).alias("identity_error"),
+    )
