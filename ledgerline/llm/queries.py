@@ -17,21 +17,24 @@ from ledgerline.llm import (
     near_duplicates,
     packing,
     quality,
+    retrieval_packing,
     token_files,
     whitening,
 )
 from ledgerline.sources.writer import remove_at_exit, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+#: Lower case and without white space, which suits comparing texts by their words.
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer file in ``folder``, which defaults to the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def pack(docs: DataFrame) -> DataFrame:
@@ -140,3 +143,10 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         shares[F.col("place")].alias("explained"),
         F.lit(learnt.identity_error).alias("identity_error"),
     )
+
+
+def related_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2,048 tokens that hold related documents."""
+    tokenizer = tokenizer_path(name=WORD_TOKENIZER)
+    packed = retrieval_packing.pack_by_retrieval(_table(spark, root, "documents"), tokenizer, capacity=2048, end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
