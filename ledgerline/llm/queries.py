@@ -17,6 +17,7 @@ from ledgerline.llm import (
     near_duplicates,
     packing,
     quality,
+    ranked_search,
     retrieval_packing,
     token_files,
     whitening,
@@ -150,3 +151,8 @@ def related_sequences(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = tokenizer_path(name=WORD_TOKENIZER)
     packed = retrieval_packing.pack_by_retrieval(_table(spark, root, "documents"), tokenizer, capacity=2048, end_id=1)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=20)
