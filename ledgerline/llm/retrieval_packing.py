@@ -1,6 +1,6 @@
 """Packing where the documents in a training sequence are about the same things.
 
-Documents are dealt to shards by their most telling tokens. Each shard holds a
+Documents are dealt to shards by their rarest tokens. Each shard holds a
 BM25 inverted index over its documents: the next unused document seeds a window,
 and the unused documents that rank best for it fill the window up.
 """
@@ -20,18 +20,26 @@ from ledgerline.llm.tokens import word_tokenizer
 from ledgerline.sources.writer import materialize
 
 #: Documents in a shard's index. A task packs one shard after another, so its memory doesn't grow with its input.
-SHARD = 2048
+SHARD = 1024
 #: The usual BM25 constants: how soon repeats stop counting, and how much length does.
 K1, B = 1.2, 0.75
 
+#: Pieces as they are cut, with a number to sort them by.
+_CUT = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, topic long"
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = [field.split()[0] for field in _PIECE.split(", ")]
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names, types = zip(*(field.split() for field in schema.split(", ")))
     columns = zip(*rows) if rows else [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, _TYPES)], names=names)
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if t == "binary" else pa.int64()) for x, t in zip(columns, types)], names=names)
+
+
+def _topic(ids: bytes) -> int:
+    """The two rarest tokens of a text as one number; a BPE vocabulary lists tokens from frequent to rare."""
+    tokens = np.frombuffer(ids, "<u4").astype("int64")
+    rarest = tokens.max()
+    return int(rarest << 32 | tokens.max(where=tokens < rarest, initial=0))
 
 
 def _cut(tokenizer: str, capacity: int, end_id: int):
@@ -49,9 +57,10 @@ def _cut(tokenizer: str, capacity: int, end_id: int):
                 for start in range(0, total, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
                     full = len(piece) == 4 * capacity
-                    rows.append((doc_id, start, len(piece) // 4, piece, total, number if full else None, 0 if full else None))
+                    place = (number, 0, None) if full else (None, None, _topic(piece))
+                    rows.append((doc_id, start, len(piece) // 4, piece, total, *place))
                     number += 2 * full
-            yield _batch(rows)
+            yield _batch(rows, _CUT)
 
     return cut
 
@@ -138,7 +147,7 @@ def _pack(ranking: Ranking, capacity: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         held: list[tuple] = []  # doc_id, start, ids, doc_tokens
-        size = max(SHARD, capacity)  # enough to fill a window, however short the texts
+        size = SHARD
 
         def rows(windows: list[list[tuple[int, int, int]]]) -> pa.RecordBatch:
             nonlocal number
@@ -151,7 +160,7 @@ def _pack(ranking: Ranking, capacity: int):
                     found.append((doc_id, first + start, length, piece, doc_tokens, number, offset))
                     offset += length
                 number += 2
-            return _batch(found)
+            return _batch(found, _PIECE)
 
         for batch in slices(batches, "ids"):
             held += zip(*(batch.column(name).to_pylist() for name in ("doc_id", "start", "ids", "doc_tokens")))
@@ -160,6 +169,7 @@ def _pack(ranking: Ranking, capacity: int):
                 *windows, rest = _fill(held, ranking, capacity)
                 yield rows(windows)
                 held = [_part(*held[text], start, length) for text, start, length in rest] + more
+                size *= 1 if windows else 2  # texts so short that a shard of them doesn't fill a window
         *windows, rest = _fill(held, ranking, capacity)
         yield rows([*windows, *powers_of_two(rest)])
 
@@ -210,27 +220,11 @@ def _ranking(rest: DataFrame) -> Ranking:
     return Ranking({row["token"]: row["texts"] for row in holders.collect()}, n, mean or 1)
 
 
-def _with_topic(ranking: Ranking):
-    """Add a text's two most telling tokens, the better one first, as one number to sort by."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
-            text, token, count = term_counts(batch.column("ids").to_pylist())
-            lengths = batch.column("length").to_numpy()
-            order = np.lexsort((-ranking.weights(text, token, count, lengths), text))
-            first = np.searchsorted(text, np.arange(len(batch)))
-            last = np.append(first[1:], len(text)) - 1
-            topic = token[order[first]] << 32 | token[order[np.minimum(first + 1, last)]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topic)], names=[*batch.schema.names, "topic"])
-
-    return add
-
-
 def pack_by_retrieval(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack the token ids of all documents into sequences of ``capacity``, related documents together.
 
     Every document gets ``end_id`` appended. Whole windows of long documents
-    stand alone; everything else is sorted by its most telling tokens and dealt
+    stand alone; everything else is sorted by its rarest tokens and dealt
     to tasks in ranges, which part even a large group of copies. Every sequence
     is full, but for a few at the end of each task, which have the length of a
     power of two.
@@ -244,10 +238,10 @@ def pack_by_retrieval(docs: DataFrame, tokenizer: str, capacity: int = 2048, end
     length, ids (little-endian unsigned 32-bit integers), doc_tokens (of the
     whole document), sequence_id and offset (its place there, without gaps).
     """
-    cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, capacity, end_id), _PIECE)
+    cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, capacity, end_id), _CUT)
     cut = materialize(cut, "retrieval-pieces", compression="zstd")
     rest = cut.where("sequence_id is null")
     ranking = _ranking(rest)
-    dealt = rest.mapInArrow(_with_topic(ranking), f"{_PIECE}, topic long").repartitionByRange("topic", F.xxhash64("doc_id", "start"))
-    packed = dealt.sortWithinPartitions("topic", "doc_id", "ids").drop("topic").mapInArrow(_pack(ranking, capacity), _PIECE)
-    return cut.where("sequence_id is not null").unionByName(materialize(packed, "retrieval-packed", compression="zstd"))
+    dealt = rest.repartitionByRange("topic", F.xxhash64("doc_id", "start")).sortWithinPartitions("topic", "doc_id", "ids")
+    packed = dealt.select("doc_id", "start", "ids", "doc_tokens").mapInArrow(_pack(ranking, capacity), _PIECE)
+    return cut.where("sequence_id is not null").drop("topic").unionByName(materialize(packed, "retrieval-packed", compression="zstd"))

@@ -17,6 +17,8 @@ _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) -
 _LAST_LATIN = "\u024f"
 #: Words kept by a worker before they make room, about 200 bytes each. Twice as many are held at most.
 CACHED_WORDS = 100_000
+#: Marks for words met once, by hash.
+_SLOTS = 1 << 21
 
 
 class _WhiteSpaceRun(Exception):
@@ -24,17 +26,19 @@ class _WhiteSpaceRun(Exception):
 
 
 class _KnownWords(dict):
-    """Token ids of the words seen lately; a word that isn't there is encoded on first use.
+    """Token ids of the frequent words seen lately; a word that isn't there is encoded.
 
-    Once ``CACHED_WORDS`` are held they become the old ones, of which only
-    those that are used again move on. Frequent words stay, rare ones go.
+    A word is kept from its second use on, as most words of a corpus stand in
+    it once. Once ``CACHED_WORDS`` are held they become the old ones, of which
+    only those that are used again move on.
     A string is a word after a space, or a line break and the word after it;
     a tuple holds a piece that is encoded as it stands.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
-        self._tokenizer, self._spell, self._old = tokenizer, tokenizer.model.tokenize, {}
+        self._tokenizer, self._spell = tokenizer, tokenizer.model.tokenize
+        self._old, self._met = {}, bytearray(_SLOTS)
         self.keeps_spaces = bool(self.encode_whole(" "))
         self._any_case = self.encode_whole("A") == self.encode_whole("a")
 
@@ -43,9 +47,15 @@ class _KnownWords(dict):
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word) -> bytes:
-        ids = self._old.get(word) or self._new(word)
+        ids = self._old.get(word)
+        if ids is None:
+            ids = self._new(word)
+            slot = hash(word) & _SLOTS - 1
+            if not self._met[slot]:
+                self._met[slot] = 1
+                return ids
         if len(self) >= CACHED_WORDS:
-            self._old = dict(self)
+            self._old, self._met = dict(self), bytearray(_SLOTS)
             self.clear()
         self[word] = ids
         return ids
@@ -67,12 +77,10 @@ class _KnownWords(dict):
 
     def _letters(self, word: str, after_space: bool) -> bytes:
         """Letters alone are one piece for the model, which is much faster than the whole tokenizer."""
-        if self._any_case:
-            lower = word.lower()
-            if not lower.isalpha() or max(lower) > _LAST_LATIN:
-                return self.encode_whole(word)
-            word = lower
+        given, word = word, word.lower() if self._any_case else word
         if not word.isascii():
+            if self._any_case and (not word.isalpha() or max(word) > _LAST_LATIN):
+                return self.encode_whole(given)
             word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return array("I", [token.id for token in self._spell("Ġ" + word if after_space else word)]).tobytes()
 
