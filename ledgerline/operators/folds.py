@@ -19,66 +19,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.schema import MONEY
+
 OK = "ok"
 INSUFFICIENT = "insufficient_funds"
 
 _CTX = decimal.Context(prec=60)
+_ZERO = decimal.Decimal(0)
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``status`` to rows sorted by account and seq; state is one account's room and that of its cards."""
-    account = room = None
+    """Add ``status`` to rows sorted by account and order; state is one account's room and that of its cards."""
+    account = room = raised = None
     cards: dict = {}
+    names = ("_account", "_room", "_change", "card_id", "_card_room", "_credited", "_on_balance")
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("_account", "_room", "_change", "card_id", "_card_room")]
         statuses = []
-        for this, first_room, change, card, first_card_room in zip(*columns):
+        for this, first_room, change, card, card_room, credited, on_balance in zip(*(batch.column(c).to_pylist() for c in names)):
             if this != account:
-                account, room, cards = this, first_room, {}
+                account, room, raised, cards = this, first_room, _ZERO, {}
             left = _CTX.add(room, change)
-            card_left = None if first_card_room is None else _CTX.add(cards.get(card, first_card_room), change)
-            if left < 0 or (card_left is not None and card_left < 0):
+            refused = _CTX.add(left, credited) < 0
+            if card_room is not None and not refused:
+                card_left = _CTX.add(_CTX.add(card_room, cards.get(card, _ZERO)), change)
+                refused = _CTX.add(card_left, _CTX.add(raised, credited)) < 0
+            if refused:
                 statuses.append(INSUFFICIENT)
                 continue
             room = left
-            if card_left is not None:
-                cards[card] = card_left
+            if on_balance:
+                raised = _CTX.add(raised, change)
+            else:
+                cards[card] = _CTX.add(cards.get(card, _ZERO), change)
             statuses.append(OK)
-        names = [*batch.schema.names, "status"]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(statuses, pa.string())], names=names)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(statuses, pa.string())], names=[*batch.schema.names, "status"])
 
 
-def settle_in_order(requests: DataFrame) -> DataFrame:
-    """Decide valid requests in ``seq`` order and add ``status``.
+def settle_in_order(requests: DataFrame, order: str = "seq") -> DataFrame:
+    """Decide valid requests in ascending ``order`` and add ``status``.
 
-    Needs ``seq``, ``card_id``, ``_account``, ``_room`` (before any request;
-    NULL never refuses), ``_change`` and ``_card_room`` (NULL: no rule for the
-    card alone). Other columns pass through unchanged.
+    Needs ``card_id``, ``_account``, ``_room`` (before any request; NULL never
+    refuses), ``_change`` and ``_card_room`` (NULL: no rule for the card
+    alone). Where credits and changes of the balance itself mix with those of
+    cards, ``_credited`` is what credits have added before the request and
+    ``_on_balance`` tells that it changes the balance, which gives room to all
+    cards. Other columns pass through unchanged.
 
     Two bounds decide most requests with sums that Spark combines before the
     shuffle. A request that fails even if all that add room had passed is
     refused. If the room of an account and of its cards outlasts all remaining
     requests that take some, they all pass. Only what is left is folded.
     """
+    columns = requests.columns
+    if "_credited" not in columns:
+        requests = requests.withColumn("_credited", F.lit(0).cast(MONEY)).withColumn("_on_balance", F.lit(False))
+    loss = F.least("_change", F.lit(0))
     gains = requests.groupBy("_account").agg(F.sum(F.greatest("_change", F.lit(0))).alias("_gain"))
-    best = F.col("_room") + F.col("_gain") + F.least("_change", F.lit(0))
+    best = F.col("_room") + F.col("_credited") + F.col("_gain") + loss
     bounded = requests.join(gains, "_account").withColumn("_hopeless", F.coalesce(best < 0, F.lit(False))).drop("_gain")
     possible = bounded.where(~F.col("_hopeless"))
     contended = (
         possible.groupBy("_account", "card_id")
         .agg(
             F.first("_room").alias("_room"),
-            F.first("_card_room").alias("_card_room"),
-            F.sum(F.least("_change", F.lit(0))).alias("_loss"),
+            F.min("_card_room").alias("_card_room"),
+            F.sum(loss).alias("_loss"),
+            F.sum(F.when(F.col("_on_balance"), loss)).alias("_lowered"),
         )
         .groupBy("_account")
-        .agg(((F.first("_room") + F.sum("_loss") < 0) | (F.min(F.col("_card_room") + F.col("_loss")) < 0)).alias("_over"))
+        .agg(
+            (
+                (F.first("_room") + F.sum("_loss") < 0)
+                | (F.min(F.col("_card_room") + F.col("_loss")) + F.coalesce(F.sum("_lowered"), F.lit(0)) < 0)
+            ).alias("_over")
+        )
         .where("_over")
         .select("_account")
     )
     refused = bounded.where("_hopeless").withColumn("status", F.lit(INSUFFICIENT))
     passed = possible.join(contended, "_account", "left_anti").withColumn("status", F.lit(OK))
     open_requests = possible.join(contended, "_account", "left_semi").repartition("_account")
-    in_order = open_requests.sortWithinPartitions("_account", "seq")
+    in_order = open_requests.sortWithinPartitions("_account", order)
     folded = in_order.mapInArrow(_fold, in_order.withColumn("status", F.lit(OK)).schema)
-    return refused.unionByName(passed).unionByName(folded)
+    return refused.unionByName(passed).unionByName(folded).select(*columns, "status")

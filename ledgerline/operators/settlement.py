@@ -40,7 +40,7 @@ class Settlement:
     bank: Bank
 
 
-def _apply_sums(table: DataFrame, sums: DataFrame, value: str = "balance") -> DataFrame:
+def apply_sums(table: DataFrame, sums: DataFrame, value: str = "balance") -> DataFrame:
     """``table`` with ``sums`` (id, delta) added to ``value``; NULL balances stay NULL."""
     joined = table.join(sums, "id", "left")
     new = F.when(F.col("delta").isNull(), F.col(value)).otherwise(money(F.col(value) + F.col("delta")))
@@ -84,7 +84,7 @@ def credit_social_state(bank: Bank, requests: DataFrame, amount: int = CREDIT_AM
         )
     )
     credits = credited_accounts(bank, statuses, amount)
-    accounts = _apply_sums(bank.accounts, credits.select("id", "delta"))
+    accounts = apply_sums(bank.accounts, credits.select("id", "delta"))
     return Settlement(statuses, bank.with_tables(accounts=accounts))
 
 
@@ -138,40 +138,38 @@ def transfer_to_cards(bank: Bank, requests: DataFrame) -> Settlement:
     A card with a NULL balance stays NULL: the request adds nothing, and is
     refused only while the account's other cards exceed the balance already.
     """
-    reqs = dedupe_by_seq(requests).select("seq", "account_id", "card_id", "amount")
+    request_cols = ["seq", "account_id", "card_id", "amount"]
+    checked = materialize(checked_transfers(bank, dedupe_by_seq(requests).select(request_cols)), "transfers-checked")
+    decided = checked.where(F.col("_pre").isNotNull()).select(*request_cols, F.col("_pre").alias("status"))
+    settled = settle_in_order(checked.where(F.col("_pre").isNull())).select(*request_cols, "status")
+    statuses = materialize(decided.unionByName(settled), "transfer-statuses")
+    return Settlement(statuses, bank.with_tables(cards=credited_cards(bank, statuses)))
+
+
+def checked_transfers(bank: Bank, requests: DataFrame) -> DataFrame:
+    """Transfers with ``_pre``, the status that balances don't change, or else what their settlement needs."""
     accounts = bank.accounts.select(
-        F.col("id").alias("account_id"), F.col("balance").alias("account_balance"), F.lit(True).alias("_acct")
+        F.col("id").alias("account_id"), F.col("balance").alias("_balance"), F.lit(True).alias("_acct")
     )
     cards = bank.cards.select(
-        F.col("id").alias("card_id"), F.col("account_id").alias("_owner"), F.col("balance").alias("card_balance")
+        F.col("id").alias("card_id"), F.col("account_id").alias("_owner"), F.col("balance").alias("_card_balance")
     )
     totals = card_totals(bank.cards).select("account_id", "cards_total")
-    checked = (
-        reqs.join(accounts, "account_id", "left")
-        .join(cards, "card_id", "left")
-        .withColumn(
-            "_pre",
-            F.when(F.col("_acct").isNull(), NO_SUCH_ACCOUNT)
-            .when(F.col("_owner").isNull() | (F.col("_owner") != F.col("account_id")), NO_SUCH_CARD)
-            .when(F.col("amount").isNull(), INVALID_AMOUNT),
-        )
+    pre = (
+        F.when(F.col("_acct").isNull(), NO_SUCH_ACCOUNT)
+        .when(F.col("_owner").isNull() | (F.col("_owner") != F.col("account_id")), NO_SUCH_CARD)
+        .when(F.col("amount").isNull(), INVALID_AMOUNT)
+    )
+    change = F.when(F.col("_card_balance").isNull(), F.lit(0)).otherwise(-F.col("amount"))
+    joined = requests.join(accounts, "account_id", "left").join(cards, "card_id", "left").join(totals, "account_id", "left")
+    return joined.select(
+        *requests.columns,
+        pre.alias("_pre"),
+        F.col("account_id").alias("_account"),
+        (F.col("_balance") - F.col("cards_total")).alias("_room"),
+        change.cast(MONEY).alias("_change"),
+        (F.col("_balance") - F.col("_card_balance")).alias("_card_room"),
     )
-    checked = materialize(checked.join(totals, "account_id", "left"), "transfers-checked")
-    request_cols = ["seq", "account_id", "card_id", "amount"]
-    decided = checked.where(F.col("_pre").isNotNull()).select(*request_cols, F.col("_pre").alias("status"))
-    pending = checked.where(F.col("_pre").isNull())
-
-    settled = settle_in_order(
-        pending.select(
-            *request_cols,
-            F.col("account_id").alias("_account"),
-            (F.col("account_balance") - F.col("cards_total")).alias("_room"),
-            F.when(F.col("card_balance").isNull(), money(F.lit(0))).otherwise(-F.col("amount")).alias("_change"),
-            (F.col("account_balance") - F.col("card_balance")).alias("_card_room"),
-        )
-    ).select(*request_cols, "status")
-    statuses = materialize(decided.unionByName(settled), "transfer-statuses")
-    return Settlement(statuses, bank.with_tables(cards=credited_cards(bank, statuses)))
 
 
 def credited_cards(bank: Bank, statuses: DataFrame) -> DataFrame:
@@ -181,7 +179,7 @@ def credited_cards(bank: Bank, statuses: DataFrame) -> DataFrame:
         .groupBy(F.col("card_id").alias("id"))
         .agg(F.sum("amount").alias("delta"))
     )
-    return _apply_sums(bank.cards, sums)
+    return apply_sums(bank.cards, sums)
 
 
 def transfer_before_after(bank: Bank, requests: DataFrame) -> DataFrame:
@@ -235,47 +233,45 @@ def apply_balance_adjustments(bank: Bank, requests: DataFrame) -> Settlement:
     Adjustments of cards whose account is missing, and of NULL balances, can
     never fail.
     """
-    reqs = dedupe_by_seq(requests).select("seq", "account_id", "card_id", "delta")
-    accounts = bank.accounts.select(
-        F.col("id").alias("_acct_id"), F.col("balance").alias("account_balance")
-    )
+    request_cols = ["seq", "account_id", "card_id", "delta"]
+    checked = materialize(checked_adjustments(bank, dedupe_by_seq(requests).select(request_cols)), "adjustments-checked")
+    decided = checked.where(F.col("_pre").isNotNull()).select(*request_cols, F.col("_pre").alias("status"))
+    settled = settle_in_order(checked.where(F.col("_pre").isNull())).select(*request_cols, "status")
+    statuses = materialize(decided.unionByName(settled), "adjustment-statuses")
+    return Settlement(statuses, adjusted_bank(bank, statuses))
+
+
+def checked_adjustments(bank: Bank, requests: DataFrame) -> DataFrame:
+    """Adjustments with ``_pre``, the status that balances don't change, or else what their settlement needs."""
+    accounts = bank.accounts.select(F.col("id").alias("_account"), F.col("balance").alias("_balance"), F.lit(True).alias("_acct"))
     cards = bank.cards.select(
-        F.col("id").alias("card_id"), F.col("account_id").alias("_owner"), F.col("balance").alias("card_balance"),
+        F.col("id").alias("card_id"), F.col("account_id").alias("_owner"), F.col("balance").alias("_card_balance"),
         F.lit(True).alias("_card"),
     )
+    totals = card_totals(bank.cards).select(F.col("account_id").alias("_account"), "cards_total")
     is_account = F.col("account_id").isNotNull() & F.col("card_id").isNull()
     is_card = F.col("card_id").isNotNull() & F.col("account_id").isNull()
-    with_card = reqs.join(cards, "card_id", "left")
-    target = F.when(is_account, F.col("account_id")).otherwise(F.col("_owner"))
-    checked = (
-        with_card.withColumn("_target", target)
-        .join(accounts, F.col("_target") == F.col("_acct_id"), "left")
-        .withColumn(
-            "_pre",
-            F.when(~(is_account | is_card), INVALID_TARGET)
-            .when(is_account & F.col("_acct_id").isNull(), NO_SUCH_ACCOUNT)
-            .when(is_card & F.col("_card").isNull(), NO_SUCH_CARD)
-            .when(F.col("delta").isNull(), INVALID_AMOUNT)
-            .when(is_card & (F.col("_acct_id").isNull() | F.col("card_balance").isNull()), OK),
-        )
+    pre = (
+        F.when(~(is_account | is_card), INVALID_TARGET)
+        .when(is_account & F.col("_acct").isNull(), NO_SUCH_ACCOUNT)
+        .when(is_card & F.col("_card").isNull(), NO_SUCH_CARD)
+        .when(F.col("delta").isNull(), INVALID_AMOUNT)
+        .when(is_card & (F.col("_acct").isNull() | F.col("_card_balance").isNull()), OK)
     )
-    totals = card_totals(bank.cards).select(F.col("account_id").alias("_target"), "cards_total")
-    checked = materialize(checked.join(totals, "_target", "left"), "adjustments-checked")
-    decided = checked.where(F.col("_pre").isNotNull()).select(
-        "seq", "account_id", "card_id", "delta", F.col("_pre").alias("status")
-    )
-    request_cols = ["seq", "account_id", "card_id", "delta"]
-    settled = settle_in_order(
-        checked.where(F.col("_pre").isNull()).select(
-            *request_cols,
-            F.col("_target").alias("_account"),
-            (F.col("account_balance") - F.col("cards_total")).alias("_room"),
-            F.when(F.col("card_id").isNull(), F.col("delta")).otherwise(-F.col("delta")).alias("_change"),
+    return (
+        requests.join(cards, "card_id", "left")
+        .withColumn("_account", F.when(is_account, F.col("account_id")).otherwise(F.col("_owner")))
+        .join(accounts, "_account", "left")
+        .join(totals, "_account", "left")
+        .select(
+            *requests.columns,
+            pre.alias("_pre"),
+            "_account",
+            (F.col("_balance") - F.col("cards_total")).alias("_room"),
+            F.when(is_account, F.col("delta")).otherwise(-F.col("delta")).cast(MONEY).alias("_change"),
             F.lit(None).cast(MONEY).alias("_card_room"),
         )
-    ).select(*request_cols, "status")
-    statuses = materialize(decided.unionByName(settled), "adjustment-statuses")
-    return Settlement(statuses, adjusted_bank(bank, statuses))
+    )
 
 
 def adjusted_bank(bank: Bank, statuses: DataFrame) -> Bank:
@@ -288,5 +284,5 @@ def adjusted_bank(bank: Bank, statuses: DataFrame) -> Bank:
         ok.where(F.col("account_id").isNull()).groupBy(F.col("card_id").alias("id")).agg(F.sum("delta").alias("delta"))
     )
     return bank.with_tables(
-        accounts=_apply_sums(bank.accounts, account_sums), cards=_apply_sums(bank.cards, card_sums)
+        accounts=apply_sums(bank.accounts, account_sums), cards=apply_sums(bank.cards, card_sums)
     )

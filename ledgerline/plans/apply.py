@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cascade, guards, inserts, settlement
+from ledgerline.operators import arrivals, cascade, guards, inserts, merge, seeds, settlement
 from ledgerline.plans.ingest import ingest_requests
 from ledgerline.plans.reports_batch import write_reports
 from ledgerline.schema import TABLE_ORDER
@@ -51,6 +51,16 @@ def settle_adjustments(spark: SparkSession, bank: Bank, requests: DataFrame, out
     return commit_once(spark, out, settle)
 
 
+def settle_all_feeds(spark: SparkSession, bank: Bank, feeds: arrivals.Feeds, out: str) -> dict[str, DataFrame]:
+    """Settle all feeds in order of arrival and write the statuses, accounts and cards."""
+
+    def settle() -> dict[str, DataFrame]:
+        result = arrivals.settle_all_feeds(bank, feeds)
+        return {"statuses": result.statuses, "accounts": result.bank.accounts, "cards": result.bank.cards}
+
+    return commit_once(spark, out, settle)
+
+
 def bulk_adjust_tables(spark: SparkSession, bank: Bank, requests: DataFrame, out: str) -> dict[str, DataFrame]:
     """Write the changes with their verdict, and new accounts and cards only when it is to accept."""
 
@@ -97,6 +107,27 @@ def insert_cards(spark: SparkSession, bank: Bank, new_cards: DataFrame, out: str
     return judged | commit_once(spark, os.path.join(out, "table"), lambda: {"cards": bank.cards.unionByName(rows)})
 
 
+def insert_rows(spark: SparkSession, bank: Bank, offered: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the status of every offered row, and each table with its accepted rows appended."""
+    judged = commit_once(spark, os.path.join(out, "new"), lambda: {"judged": inserts.insert_rows(bank, offered)})["judged"]
+    appended = lambda table: bank.table(table).unionByName(inserts.accepted_rows(judged, table))
+    commit_once(spark, os.path.join(out, "tables"), lambda: {table: appended(table) for table in offered})
+    return judged
+
+
+def merge_duplicate_names(spark: SparkSession, bank: Bank, out: str) -> DataFrame:
+    """Write which rows are merged, and all eight tables after the merge."""
+    merges = commit_once(spark, os.path.join(out, "merges"), lambda: {"merges": merge.duplicate_names(bank)})["merges"]
+    merged = lambda: snapshot_tables(merge.without_duplicate_names(bank, merges))
+    commit_once(spark, os.path.join(out, "tables"), merged)
+    return merges
+
+
+def seed_tables(spark: SparkSession, bank: Bank, n: int, seed: int, out: str) -> dict[str, DataFrame]:
+    """Write five tables of demo data over the bank's social states, cities and banks."""
+    return commit_once(spark, out, lambda: seeds.seed_tables(bank.social_states, bank.cities, bank.banks, n, seed))
+
+
 def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str | None) -> DataFrame:
     """A whole banking day: ingest, credits, transfers, adjustments, snapshot and reports.
 
@@ -134,6 +165,8 @@ def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str |
 
 
 __all__ = [
-    "banking_day_close", "settle_credits", "settle_transfers", "settle_adjustments", "bulk_adjust_tables",
-    "delete_cascading", "remove_orphans", "append_rows", "insert_cards",
+    "banking_day_close", "settle_credits", "settle_transfers", "settle_adjustments", "settle_all_feeds",
+    "bulk_adjust_tables",
+    "delete_cascading", "remove_orphans", "append_rows", "insert_cards", "insert_rows",
+    "merge_duplicate_names", "seed_tables",
 ]

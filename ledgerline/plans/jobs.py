@@ -12,11 +12,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import guards, integrity, reports, settlement, sketches
+from ledgerline.operators import arrivals, guards, integrity, reports, settlement, sketches
 from ledgerline.operators import inserts
 from ledgerline.plans import apply
-from ledgerline.sources.tables import read_bank, read_feed
+from ledgerline.schema import FEEDS
+from ledgerline.sources.tables import read_arrivals, read_bank, read_feed
 from ledgerline.sources.writer import input_state, work_dir
 
 DEFAULT_CITY = "Velmora"
@@ -200,6 +202,21 @@ def apply_balance_adjustments(spark: SparkSession, root: str) -> DataFrame:
     return apply.settle_adjustments(spark, read_bank(spark, root), requests, _out(spark, "apply_balance_adjustments", root))["statuses"]
 
 
+def _settled_together(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    feeds = arrivals.Feeds(**{name: read_feed(spark, root, name) for name in FEEDS}, arrivals=read_arrivals(spark, root))
+    return apply.settle_all_feeds(spark, read_bank(spark, root), feeds, _out(spark, "settle_all_feeds", root))
+
+
+def settle_all_feeds_in_seq(spark: SparkSession, root: str) -> DataFrame:
+    """Settle credits, transfers and adjustments together in order of arrival; one status per request."""
+    return _settled_together(spark, root)["statuses"].select("feed", "seq", "position", "status")
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every transfer and adjustment that passed when all feeds were settled together, with the balances it left."""
+    return arrivals.account_statements(read_bank(spark, root), _settled_together(spark, root)["statuses"])
+
+
 def guard_account_balance(spark: SparkSession, root: str) -> DataFrame:
     return guards.guard_account_balance(read_bank(spark, root), read_feed(spark, root, "balance_adjustments"))
 
@@ -225,6 +242,30 @@ def insert_cards(spark: SparkSession, root: str, new_cards: DataFrame) -> DataFr
     return apply.insert_cards(spark, read_bank(spark, root), new_cards, _out(spark, "insert_cards", root))["statuses"]
 
 
+def insert_rows(spark: SparkSession, root: str, offered: dict[str, DataFrame]) -> DataFrame:
+    """Append new rows to several tables. ``offered`` must come from files under ``root``, which name the run."""
+    judged = apply.insert_rows(spark, read_bank(spark, root), offered, _out(spark, "insert_rows", root, sorted(offered)))
+    return judged.select("table_name", "source_id", "status", "id", "name", "balance")
+
+
+def merge_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Make names unique again: merge the rows that share one and move what depends on them."""
+    return apply.merge_duplicate_names(spark, read_bank(spark, root), _out(spark, "merge_duplicate_names", root))
+
+
+def seed_tables(spark: SparkSession, root: str, n: int | None = None, seed: int = 1) -> DataFrame:
+    """Write demo data over the given lookup tables, by default as many rows a table as there are accounts."""
+    bank = read_bank(spark, root)
+    n = bank.accounts.count() if n is None else n
+    made = apply.seed_tables(spark, bank, n, seed, _out(spark, "seed_tables", root, n, seed))
+    keys = ["social_state_id", "client_id", "bank_id", "account_id", "city_id", "bank_branch_id"]
+    listed = spark.createDataFrame([], "table_name string, id long, name string, balance decimal(19,4), " + ", ".join(f"{k} long" for k in keys))
+    for table, rows in made.items():
+        named = rows.withColumnsRenamed({"full_name": "name", "number": "name"}).withColumn("table_name", F.lit(table))
+        listed = listed.unionByName(named, allowMissingColumns=True)
+    return listed
+
+
 def issue_cards(spark: SparkSession, root: str) -> DataFrame:
     bank = read_bank(spark, root)
     return apply.append_rows(spark, bank.cards, lambda: inserts.issue_cards(bank), "cards", _out(spark, "issue_cards", root))["new"]

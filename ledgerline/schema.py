@@ -76,6 +76,11 @@ FEEDS: dict[str, StructType] = {
     ),
 }
 
+# The order in which the rows of all feeds came in. Each row names one request by its seq in its feed.
+ARRIVALS = _struct(
+    ("arrival_no", LongType()), ("credit_seq", LongType()), ("transfer_seq", LongType()), ("adjustment_seq", LongType())
+)
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -104,6 +109,15 @@ UNIQUE_COLUMNS: dict[str, str] = {
     "cards": "number",
 }
 
+# The column that holds a row's name, where a table has one.
+NAME_COLUMNS: dict[str, str] = {
+    "social_states": "name",
+    "cities": "name",
+    "banks": "name",
+    "bank_clients": "full_name",
+    "bank_branches": "name",
+}
+
 # Declared widths (varchar(n)); compared after removing trailing spaces.
 WIDTHS: dict[tuple[str, str], int] = {
     ("social_states", "name"): 20,

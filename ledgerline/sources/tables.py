@@ -13,7 +13,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.schema import FEEDS, TABLE_ORDER, TABLES, check_table
+from ledgerline.schema import ARRIVALS, FEEDS, TABLE_ORDER, TABLES, check_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,6 +37,11 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(table_path(root, name))
 
 
+def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Read the common order in which the requests of all feeds arrived."""
+    return spark.read.schema(ARRIVALS).parquet(table_path(root, "request_arrivals"))
+
+
 @dataclass(frozen=True)
 class Bank:
     """One snapshot of the eight entity tables.
