@@ -15,8 +15,8 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 #: Up to here, lower case is one letter for another and no letter has a second spelling.
 _LAST_LATIN = "\u024f"
-#: Words kept by a worker before they make room, about 200 bytes each. Twice as many are held at most.
-CACHED_WORDS = 100_000
+#: Words kept by a worker before they make room, about 150 bytes each. Twice as many are held at most.
+CACHED_WORDS = 250_000
 #: Marks for words met once, by hash.
 _SLOTS = 1 << 21
 
@@ -40,7 +40,9 @@ class _KnownWords(dict):
         self._tokenizer, self._spell = tokenizer, tokenizer.model.tokenize
         self._old, self._met = {}, bytearray(_SLOTS)
         self.keeps_spaces = bool(self.encode_whole(" "))
+        self._first = "Ġ" if self.keeps_spaces else ""  # a space, as byte-level BPE spells it
         self._any_case = self.encode_whole("A") == self.encode_whole("a")
+        self._marks = {mark: self.encode_whole(mark) for mark in ["\n", *punctuation]}
 
     def encode_whole(self, text: str) -> bytes:
         """Ids of a text by the tokenizer alone."""
@@ -64,6 +66,9 @@ class _KnownWords(dict):
         if type(word) is tuple:
             return self.encode_whole(word[0])
         if word.isalpha():
+            if word.isascii():
+                spelled = self._first + (word.lower() if self._any_case else word)
+                return array("I", [token.id for token in self._spell(spelled)]).tobytes()
             return self._letters(word, self.keeps_spaces)
         start = word[:1] == "\n"
         if self.keeps_spaces and (not word or word[start : start + 1].isspace() or word[-1].isspace()):
@@ -71,8 +76,8 @@ class _KnownWords(dict):
         letters = word[start:].rstrip(punctuation)
         if letters.isalpha() and letters.lower().isalpha():
             end = word[start + len(letters) :]
-            ids = self[("\n",)] + self._letters(letters, False) if start else self[letters]
-            return ids + self[(end,)] if end else ids
+            ids = self._marks["\n"] + self._letters(letters, False) if start else self[letters]
+            return ids + (self._marks.get(end) or self.encode_whole(end)) if end else ids
         return self.encode_whole(word if start or not self.keeps_spaces else " " + word)
 
     def _letters(self, word: str, after_space: bool) -> bytes:
@@ -82,7 +87,7 @@ class _KnownWords(dict):
             if self._any_case and (not word.isalpha() or max(word) > _LAST_LATIN):
                 return self.encode_whole(given)
             word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [token.id for token in self._spell("Ġ" + word if after_space else word)]).tobytes()
+        return array("I", [token.id for token in self._spell(self._first + word if after_space else word)]).tobytes()
 
 
 class WordTokenizer:
