@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import slices, texts
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than a-z say nothing about the language.
 _LETTERS_ONLY = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Bytes of text that are judged together, about a paragraph.
@@ -80,7 +78,7 @@ class CompressionClassifier:
 
     def classify(self, text: str) -> tuple[str, float, float]:
         """(language, its share of the text, its lead over the second); ties go to the first in order."""
-        if not self._languages or not _LETTER.search(text):
+        if not self._languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0
         if not self._compressors:
             self._prepare()

@@ -178,11 +178,11 @@ def parse(html: str) -> _Element:
     return root
 
 
-def _walk(root: _Element, dropped: frozenset[int] = frozenset(), seen: set[int] | None = None) -> str:
+def _walk(root: _Element, dropped: frozenset[int] = frozenset(), seen: dict[int, int] | None = None) -> str:
     """Text of the blocks below an element, one per line.
 
-    ``seen`` receives the hashes of subtrees that could belong to a template;
-    subtrees with hashes in ``dropped`` are left out.
+    ``seen`` receives the hashes of subtrees that could belong to a template,
+    with the length of their text; subtrees with hashes in ``dropped`` are left out.
     """
     blocks: list[str] = []
     line: list[str] = []
@@ -205,7 +205,7 @@ def _walk(root: _Element, dropped: frozenset[int] = frozenset(), seen: set[int]
             if item.name not in _WRITING:
                 subtree = xxhash.xxh3_64_intdigest("\n".join([item.name, *blocks[begun - 1 :]])) >> 1
                 if seen is not None and len(blocks) >= begun:
-                    seen.add(subtree)
+                    seen[subtree] = sum(map(len, blocks[begun - 1 :]))
                 if subtree in dropped:
                     del blocks[begun - 1 :]
         else:
@@ -229,18 +229,23 @@ def _articles(root: _Element) -> _Element:
     return found if found.parts else root
 
 
-def main_text(html: str, dropped: frozenset[int] = frozenset(), seen: set[int] | None = None) -> str:
+def main_text(html: str, dropped: frozenset[int] = frozenset(), seen: dict[int, int] | None = None) -> str:
     """The main text of one page, see :func:`extract_main_text`."""
     return _walk(_articles(parse(html)), dropped, seen)
 
 
+#: Share of a page's text from which a container is what the page is about, though other pages repeat it.
+LARGEST_BLOCK = 0.6
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         rows = []
         for key, host, html in zip(batch.column("page_key").to_pylist(), batch.column("host").to_pylist(), texts(batch.column("html"))):
-            seen: set[int] = set()
-            page_text = xxhash.xxh3_64_intdigest(main_text(html, seen=seen)) >> 1
-            rows += [(key, host, subtree, page_text) for subtree in seen]
+            seen: dict[int, int] = {}
+            text = main_text(html, seen=seen)
+            page_text = xxhash.xxh3_64_intdigest(text) >> 1
+            rows += [(key, host, subtree, page_text) for subtree, size in seen.items() if size < LARGEST_BLOCK * len(text)]
         types = (pa.int64(), pa.string(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["page_key", "host", "subtree", "page_text"])
 
@@ -260,8 +265,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     elements (``div``, ``section``, ``ul``, ...) are hashed and counted per host,
     and those in at least ``min_pages`` different page texts are deleted, however
     large the host is. Copies of a page have one text and count once, so an
-    article that recurs as a whole stays. Paragraphs and headings are never
-    counted as template, however often they recur.
+    article that recurs as a whole stays. So does a container with most of its
+    page's text, as in pages that differ in a date or a counter only. Paragraphs
+    and headings are never counted as template, however often they recur.
 
     ``pages`` needs page_id, url and html; other columns are ignored. A null or
     empty page has an empty text; pages without a host in their url form one

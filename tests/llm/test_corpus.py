@@ -189,6 +189,28 @@ def test_main_text_keeps_articles_that_recur_as_a_whole(spark):
     assert [row["text"] for row in extract_main_text(pages).collect()] == ["Title\nAll of the text."] * 12
 
 
+def test_main_text_keeps_articles_that_nearly_recur(spark):
+    """Made-up pages: one story beside a counter that differs, and a box in different articles."""
+    story, box = "<div><p>The harbour was empty.</p><p>Nobody knew why.</p></div>", "<div>Call now</div>"
+    near = [(i, f"http://a.example/{i}", f"<article><h1>News</h1>{story}<p>Read {i} times</p></article>") for i in range(12)]
+    own = [(i, f"http://a.example/{i}", f"<article><p>{'Another tale. ' * i}</p>{box}</article>") for i in range(20, 32)]
+    pages = spark.createDataFrame(near + own, "page_id long, url string, html string")
+    assert {row["page_id"]: row["text"] for row in extract_main_text(pages).collect()} == {
+        **{i: f"News\nThe harbour was empty.\nNobody knew why.\nRead {i} times" for i in range(12)},
+        **{i: ("Another tale. " * i).strip() for i in range(20, 32)},
+    }
+
+
+def test_texts_without_letters_or_labels(spark):
+    """Fractions, circled and Roman numerals are no letters; without labels all documents score alike."""
+    classifier = language.CompressionClassifier({"en": b"the ship left the harbour", "de": b"das schiff verliess den hafen"})
+    odd = spark.createDataFrame([(i, text) for i, text in enumerate(["12 \u00bd", "\u2460 \u2167", "a"])], "doc_id long, text string")
+    found = {r["doc_id"]: r["language"]["lang_pred"] for r in language.identify_languages(odd, classifier).collect()}
+    assert found[0] == found[1] == "und" != found[2]
+    ranker = quality.learn_quality(odd.limit(0), odd.selectExpr("doc_id", "1 quality"))
+    assert {r["quality_score"] for r in quality.score_quality(odd, ranker).collect()} == {0.5}
+
+
 def test_main_text_drops_template_blocks_of_one_section_of_a_large_site(spark):
     """Made-up pages: 12 of 400 hold the same box."""
     page = "<article><p>Text {0}</p>{1}</article>"
