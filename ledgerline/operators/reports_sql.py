@@ -26,17 +26,6 @@ where b.id in (
       select c.id from cities c where lower(rtrim(c.name)) = lower(rtrim({city})))))
 """
 
-UNDERALLOCATED_ACCOUNTS_PER_ACCOUNT_SQL = """
-select a.id as account_id, cl.full_name as client,
-       cast(sum(cr.balance) as decimal(19,4)) as cards_balance,
-       a.balance as account_balance
-from accounts a
-join bank_clients cl on cl.id = a.client_id
-join cards cr on cr.account_id = a.id
-group by a.id, cl.full_name, a.balance
-having sum(cr.balance) < a.balance
-"""
-
 CARDS_PER_SOCIAL_STATE_SQL = """
 select s.name as social_state, count(x.card_id) as cards_count
 from social_states s

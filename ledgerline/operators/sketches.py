@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import dedupe_by_seq
-from ledgerline.functions.money import money
 from ledgerline.sources.tables import Bank
 
 # HyperLogLog++ relative standard deviation: 1% gives 2^14 registers, so the
@@ -38,23 +37,21 @@ def approx_distinct_clients_per_bank(bank: Bank, rsd: float = DISTINCT_RSD) -> D
 def approx_balance_quantiles_per_bank(bank: Bank, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
     """Estimated median, 90th and 99th percentile balance of each bank's accounts.
 
-    Balances are sketched as whole ten-thousandths, so each answer is exactly
-    one of the bank's balances, however large.
+    Sketches hold whole thousandths, which 64 bits can take of any balance. A
+    second pass then finds the balance that an answer stands for, so each is
+    exactly one of the bank's balances.
     """
-    units = (F.col("balance").cast("decimal(23,4)") * 10_000).cast("bigint")
-    sketches = (
-        bank.accounts.where(F.col("balance").isNotNull())
-        .groupBy("bank_id")
-        .agg(F.kll_sketch_agg_bigint(units, size).alias("_sketch"))
+    accounts = bank.accounts.where(F.col("balance").isNotNull()).select(
+        "bank_id", "balance", F.floor(F.col("balance").cast("decimal(23,4)") * 1_000).cast("bigint").alias("_units")
     )
-
-    def quantile(rank: float) -> F.Column:
-        found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank))
-        return money(found.cast("decimal(19,0)") * F.lit("0.0001").cast("decimal(4,4)"))
-
-    return sketches.select(
-        "bank_id", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99")
+    ranks = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    sketches = accounts.groupBy("bank_id").agg(F.kll_sketch_agg_bigint("_units", size).alias("_sketch"))
+    found = sketches.select(
+        F.col("bank_id").alias("_bank"),
+        *[F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank)).alias(f"_{name}") for name, rank in ranks.items()],
     )
+    answers = [F.min(F.when(F.col("_units") == F.col(f"_{name}"), F.col("balance"))).alias(name) for name in ranks]
+    return accounts.join(found, accounts["bank_id"].eqNullSafe(found["_bank"])).groupBy("bank_id").agg(*answers)
 
 
 def approx_top_transfer_accounts(requests: DataFrame, k: int = 10) -> DataFrame:

@@ -89,3 +89,7 @@ def test_quantiles_are_exact_balances(spark):
     accounts = spark.createDataFrame([(1, 1, 1, large), (2, 1, 1, d(-5)), (3, 1, 2, None)], TABLES["accounts"])
     assert rows_of(K.approx_balance_quantiles_per_bank(edge_bank(spark).with_tables(accounts=accounts))) == [
         (1, d(-5), large, large)]
+    largest = d("999999999999999.9999")
+    accounts = spark.createDataFrame([(1, 1, 1, largest), (2, 1, 1, -largest)], TABLES["accounts"])
+    assert rows_of(K.approx_balance_quantiles_per_bank(edge_bank(spark).with_tables(accounts=accounts))) == [
+        (1, -largest, largest, largest)]

@@ -42,6 +42,11 @@ def test_small_reports(spark):
 
 def test_edge_reports(spark):
     bank = edge_bank(spark)
+    # Accounts of one client with equal balances stay apart; a full one, a card without balance and no card give no row.
+    assert_same_rows(
+        rows_of(R.underallocated_accounts_per_account(bank)),
+        [(1, "Ada", d(60), d(100)), (2, "Ada", d(60), d(100)), (5, "Dee", d(0), d(100)), (8, "Bo", d("140.25"), d("200.5"))],
+    )
     assert_same_rows(
         rows_of(R.underallocated_accounts(bank)),
         [("Dee", d(0), d(100)), ("Bo", d("140.25"), d("200.5"))],
@@ -67,8 +72,6 @@ CASES = [
     ("banks_in_city", lambda b: R.banks_in_city(b, "Velmora"), S.BANKS_IN_CITY_SQL.format(city="'Velmora'")),
     ("banks_in_city_any_case", lambda b: R.banks_in_city_any_case(b, "VELMORA  "),
      S.BANKS_IN_CITY_ANY_CASE_SQL.format(city="'VELMORA  '")),
-    ("underallocated_accounts_per_account", R.underallocated_accounts_per_account,
-     S.UNDERALLOCATED_ACCOUNTS_PER_ACCOUNT_SQL),
     ("cards_per_social_state", R.cards_per_social_state, S.CARDS_PER_SOCIAL_STATE_SQL),
     ("free_money", R.free_money, S.FREE_MONEY_SQL),
     ("free_money_per_account", R.free_money_per_account, S.FREE_MONEY_PER_ACCOUNT_SQL),
