@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import arrivals, cascade, guards, inserts, merge, seeds, settlement
+from ledgerline.operators import arrivals, cascade, guards, inserts, merge, seeds, settlement, totals
 from ledgerline.plans.ingest import ingest_requests
 from ledgerline.plans.reports_batch import write_reports
 from ledgerline.schema import TABLE_ORDER
@@ -128,6 +128,15 @@ def seed_tables(spark: SparkSession, bank: Bank, n: int, seed: int, out: str) ->
     return commit_once(spark, out, lambda: seeds.seed_tables(bank.social_states, bank.cities, bank.banks, n, seed))
 
 
+def refresh_account_totals(spark: SparkSession, earlier: Bank, later: Bank, out: str) -> DataFrame:
+    """Write the account totals of ``earlier``, bring them up to date with ``later``, and list what changed."""
+    stored = commit_once(spark, os.path.join(out, "earlier"), lambda: {"totals": totals.account_totals(earlier)})["totals"]
+    changed = [totals.changed_rows(earlier.table(name), later.table(name)) for name in ("accounts", "cards")]
+    found = commit_once(spark, os.path.join(out, "touched"), lambda: {"touched": totals.touched_totals(stored, *changed)})["touched"]
+    commit_once(spark, os.path.join(out, "later"), lambda: {"totals": totals.refreshed_totals(stored, found)})
+    return totals.total_changes(found)
+
+
 def banking_day_close(spark: SparkSession, root: str, out_root: str, city: str | None) -> DataFrame:
     """A whole banking day: ingest, credits, transfers, adjustments, snapshot and reports.
 
@@ -168,5 +177,5 @@ __all__ = [
     "banking_day_close", "settle_credits", "settle_transfers", "settle_adjustments", "settle_all_feeds",
     "bulk_adjust_tables",
     "delete_cascading", "remove_orphans", "append_rows", "insert_cards", "insert_rows",
-    "merge_duplicate_names", "seed_tables",
+    "merge_duplicate_names", "seed_tables", "refresh_account_totals",
 ]
