@@ -14,11 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerline.operators import arrivals, cascade, guards, inserts, merge, seeds, settlement, totals
+from ledgerline.operators import arrivals, cascade, exchange, guards, inserts, merge, seeds, settlement, totals
 from ledgerline.plans.ingest import ingest_requests
 from ledgerline.plans.reports_batch import write_reports
-from ledgerline.schema import TABLE_ORDER
+from ledgerline.schema import TABLE_ORDER, TABLES
 from ledgerline.sources.tables import Bank, read_bank, read_feed
 from ledgerline.sources.writer import commit_once
 
@@ -123,6 +124,25 @@ def merge_duplicate_names(spark: SparkSession, bank: Bank, out: str) -> DataFram
     return merges
 
 
+def export_bank_databases(spark: SparkSession, bank: Bank, out: str) -> exchange.Databases:
+    """Write a database per bank: ``<out>/<table>/database=<bank id>`` holds the bank's rows of a table."""
+    return commit_once(spark, out, lambda: exchange.bank_databases(bank), folders_by="database")
+
+
+def read_bank_database(spark: SparkSession, out: str, bank_id: int) -> Bank:
+    """One of the databases that :func:`export_bank_databases` wrote; only its folders are read."""
+    schema = lambda table: StructType([*TABLES[table], StructField("database", LongType())])
+    tables = {table: spark.read.schema(schema(table)).parquet(os.path.join(out, table)) for table in TABLES}
+    return Bank(**{table: rows.where(F.col("database") == bank_id).drop("database") for table, rows in tables.items()})
+
+
+def unite_databases(spark: SparkSession, databases: exchange.Databases, out: str) -> dict[str, DataFrame]:
+    """Write the united database's eight tables, and return the new id of every source row by table."""
+    ids = commit_once(spark, os.path.join(out, "ids"), lambda: exchange.united_ids(databases))
+    commit_once(spark, os.path.join(out, "tables"), lambda: snapshot_tables(exchange.united_bank(databases, ids)))
+    return ids
+
+
 def seed_tables(spark: SparkSession, bank: Bank, n: int, seed: int, out: str) -> dict[str, DataFrame]:
     """Write five tables of demo data over the bank's social states, cities and banks."""
     return commit_once(spark, out, lambda: seeds.seed_tables(bank.social_states, bank.cities, bank.banks, n, seed))
@@ -177,5 +197,5 @@ __all__ = [
     "banking_day_close", "settle_credits", "settle_transfers", "settle_adjustments", "settle_all_feeds",
     "bulk_adjust_tables",
     "delete_cascading", "remove_orphans", "append_rows", "insert_cards", "insert_rows",
-    "merge_duplicate_names", "seed_tables", "refresh_account_totals",
+    "merge_duplicate_names", "export_bank_databases", "read_bank_database", "unite_databases", "seed_tables", "refresh_account_totals",
 ]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,6 +254,20 @@ def merge_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
     return apply.merge_duplicate_names(spark, read_bank(spark, root), _out(spark, "merge_duplicate_names", root))
 
 
+def export_bank_databases(spark: SparkSession, root: str) -> DataFrame:
+    """Write a database of its own for every bank, and list the rows that each holds."""
+    written = apply.export_bank_databases(spark, read_bank(spark, root), _out(spark, "bank_databases", root))
+    listed = [rows.select(F.col("database").alias("bank_id"), F.lit(table).alias("table_name"), "id") for table, rows in written.items()]
+    return reduce(DataFrame.unionByName, listed)
+
+
+def unite_databases(spark: SparkSession, root: str, databases: dict[str, DataFrame]) -> DataFrame:
+    """Unite databases and list every source row's new id. ``databases`` must come from files under ``root``, which name the run."""
+    ids = apply.unite_databases(spark, databases, _out(spark, "united_database", root))
+    columns = lambda table: [F.col("database").alias("bank_id"), F.lit(table).alias("table_name"), "source_id", "id"]
+    return reduce(DataFrame.unionByName, [rows.select(*columns(table)) for table, rows in ids.items()])
+
+
 def seed_tables(spark: SparkSession, root: str, n: int | None = None, seed: int = 1) -> DataFrame:
     """Write demo data over the given lookup tables, by default as many rows a table as there are accounts."""
     bank = read_bank(spark, root)

@@ -12,11 +12,13 @@ a request twice.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _norm(path: str) -> str:
@@ -46,11 +48,19 @@ def check_target(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to write {target}: the plan reads {src}")
 
 
-def write_table(df: DataFrame, target: str, partitions: int | None = None) -> str:
-    """Write ``df`` as Parquet at ``target``, replacing an earlier run's output there."""
+def write_table(df: DataFrame, target: str, partitions: int | None = None, folders_by: str | None = None) -> str:
+    """Write ``df`` as Parquet at ``target``, replacing an earlier run's output there.
+
+    With ``folders_by``, each value of that column gets a folder. Its rows are
+    brought together first, so that folders hold few files; Spark splits the
+    rows of a frequent value over several tasks.
+    """
     check_target(df, target)
     out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("overwrite").parquet(target)
+    if folders_by is None:
+        out.write.mode("overwrite").parquet(target)
+    else:
+        out.hint("rebalance", folders_by).write.mode("overwrite").partitionBy(folders_by).parquet(target)
     return target
 
 
@@ -121,19 +131,27 @@ def input_state(spark: SparkSession, root: str) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
-def commit_once(spark: SparkSession, out: str, tables: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+def commit_once(
+    spark: SparkSession, out: str, tables: Callable[[], dict[str, DataFrame]], folders_by: str | None = None
+) -> dict[str, DataFrame]:
     """Write what ``tables`` returns under ``out`` once, then serve it from there.
 
     A run that stopped part-way is simply written again (``overwrite``). One
-    that finished leaves a ``_committed`` marker; a rerun then returns the
+    that finished leaves a ``_schemas`` marker; a rerun then returns the
     stored result without computing anything or applying requests a second
     time. ``out`` must be another folder for other inputs, see :func:`input_state`.
+
+    ``folders_by`` names a column whose values get a folder each within a table.
     """
-    marker = os.path.join(out, "_committed")
+    marker = os.path.join(out, "_schemas")
     if not path_exists(spark, os.path.join(marker, "_SUCCESS")):
         made = tables()
         for name, df in made.items():
-            write_table(df, os.path.join(out, name))
-        spark.createDataFrame([(sorted(made),)], "tables array<string>").coalesce(1).write.mode("overwrite").json(marker)
-    names = spark.read.schema("tables array<string>").json(marker).first()["tables"]
-    return {name: spark.read.parquet(os.path.join(out, name)) for name in names}
+            write_table(df, os.path.join(out, name), folders_by=folders_by)
+        schemas = [(name, df.schema.json()) for name, df in made.items()]
+        spark.createDataFrame(schemas, "name string, schema string").coalesce(1).write.mode("overwrite").json(marker)
+    stored = spark.read.schema("name string, schema string").json(marker).collect()
+    return {
+        row["name"]: spark.read.schema(StructType.fromJson(json.loads(row["schema"]))).parquet(os.path.join(out, row["name"]))
+        for row in stored
+    }
