@@ -137,7 +137,8 @@ def settle_all_feeds(bank: Bank, feeds: Feeds, amount: int = CREDIT_AMOUNT) -> s
     )
     pending = checked.where(F.col("_pre").isNull()).drop("_pre")
     credits = materialize(_credit_statuses(bank, placed("credit_requests"), _openings(bank, pending, amount)), "credit-statuses")
-    settled = settle_in_order(_with_credits(bank, pending, credits, amount), order="position").select(*asked, "status")
+    ready = materialize(_with_credits(bank, pending, credits, amount), "requests-with-credits")
+    settled = settle_in_order(ready, order="position").select(*asked, "status")
     decided = checked.where(F.col("_pre").isNotNull()).select(*asked, F.col("_pre").alias("status"))
     rest = credits.withColumn("feed", F.lit("credit_requests"))
     statuses = materialize(decided.unionByName(settled).unionByName(rest, allowMissingColumns=True), "all-statuses")

@@ -14,18 +14,25 @@ from __future__ import annotations
 
 import decimal
 from collections.abc import Iterator
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.running import running_sums
 from ledgerline.schema import MONEY
+from ledgerline.sources.writer import materialize
 
 OK = "ok"
 INSUFFICIENT = "insufficient_funds"
 
+#: Undecided requests of one account that a single task takes without more ado.
+FOLD_LIMIT = 200_000
+
 _CTX = decimal.Context(prec=60)
 _ZERO = decimal.Decimal(0)
+_ROOM = "decimal(38,4)"
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +62,45 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(statuses, pa.string())], names=[*batch.schema.names, "status"])
 
 
-def settle_in_order(requests: DataFrame, order: str = "seq") -> DataFrame:
+def _fold_accounts(requests: DataFrame, order: str) -> DataFrame:
+    in_order = requests.repartition("_account").sortWithinPartitions("_account", order)
+    return in_order.mapInArrow(_fold, in_order.withColumn("status", F.lit(OK)).schema)
+
+
+def _up_to_refusal(requests: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """Each account's requests up to the first refused one, with ``status``, and the later ones with the room left.
+
+    Until a request is refused all have passed, so running sums give the room exactly.
+    """
+    on_balance = F.when(F.col("_on_balance"), F.col("_change"))
+    on_card = F.when(~F.col("_on_balance"), F.col("_change"))
+    rows = requests.withColumns({"_card": F.coalesce("card_id", F.lit(-1)), "_raise": on_balance, "_load": on_card})
+    rows = running_sums(rows, ["_account"], order, {"_changed": "_change", "_raised": "_raise"})
+    rows = running_sums(rows, ["_account", "_card"], order, {"_loaded": "_load"})
+    left = F.col("_room") + F.col("_credited") + F.col("_changed")
+    card_left = F.col("_card_room") + F.col("_credited") + F.col("_raised") + F.col("_loaded")
+    short = F.coalesce(left < 0, F.lit(False)) | F.coalesce(card_left < 0, F.lit(False))
+    rows = materialize(rows.withColumn("_short", short), "running-room")
+
+    stops = rows.where("_short").groupBy("_account").agg(F.min(order).alias("_stop"))
+    rows = rows.join(stops, "_account", "left")
+    passed = rows.where(F.col("_stop").isNull() | (F.col(order) < F.col("_stop")))
+    refused = rows.where(F.col(order) == F.col("_stop"))
+    account_sums = passed.groupBy("_account").agg(F.sum("_change").alias("_spent"), F.sum("_raise").alias("_lifted"))
+    card_sums = passed.groupBy("_account", "_card").agg(F.sum("_load").alias("_filled"))
+    added = lambda *names: sum((F.coalesce(name, F.lit(0)) for name in names), F.lit(0))
+    later = (
+        rows.where(F.col(order) > F.col("_stop"))
+        .join(account_sums, "_account", "left")
+        .join(card_sums, ["_account", "_card"], "left")
+        .withColumn("_room", (F.col("_room") + added("_spent")).cast(_ROOM))
+        .withColumn("_card_room", (F.col("_card_room") + added("_lifted", "_filled")).cast(_ROOM))
+    )
+    decided = passed.withColumn("status", F.lit(OK)).unionByName(refused.withColumn("status", F.lit(INSUFFICIENT)))
+    return decided.select(*requests.columns, "status"), later.select(*requests.columns)
+
+
+def settle_in_order(requests: DataFrame, order: str = "seq", fold_limit: int = FOLD_LIMIT, busiest: float = inf) -> DataFrame:
     """Decide valid requests in ascending ``order`` and add ``status``.
 
     Needs ``card_id``, ``_account``, ``_room`` (before any request; NULL never
@@ -63,12 +108,20 @@ def settle_in_order(requests: DataFrame, order: str = "seq") -> DataFrame:
     alone). Where credits and changes of the balance itself mix with those of
     cards, ``_credited`` is what credits have added before the request and
     ``_on_balance`` tells that it changes the balance, which gives room to all
-    cards. Other columns pass through unchanged.
+    cards. The rooms that come back are of no use; all other columns pass
+    through unchanged.
 
     Two bounds decide most requests with sums that Spark combines before the
     shuffle. A request that fails even if all that add room had passed is
     refused. If the room of an account and of its cards outlasts all remaining
-    requests that take some, they all pass. Only what is left is folded.
+    requests that take some, they all pass.
+
+    What is left is folded, one account in one task. If an account has more than
+    ``fold_limit`` such requests, running sums first decide them up to the first
+    refusal, and the bounds are applied again to the rest: whatever asks for more
+    than the little room left then fails at once. This goes on while it at
+    least halves the requests of the busiest account; ``busiest`` is their
+    number in the pass before.
     """
     columns = requests.columns
     if "_credited" not in columns:
@@ -77,28 +130,35 @@ def settle_in_order(requests: DataFrame, order: str = "seq") -> DataFrame:
     gains = requests.groupBy("_account").agg(F.sum(F.greatest("_change", F.lit(0))).alias("_gain"))
     best = F.col("_room") + F.col("_credited") + F.col("_gain") + loss
     bounded = requests.join(gains, "_account").withColumn("_hopeless", F.coalesce(best < 0, F.lit(False))).drop("_gain")
-    possible = bounded.where(~F.col("_hopeless"))
-    contended = (
+    possible = bounded.where(~F.col("_hopeless")).drop("_hopeless")
+    contended = materialize(
         possible.groupBy("_account", "card_id")
         .agg(
             F.first("_room").alias("_room"),
             F.min("_card_room").alias("_card_room"),
             F.sum(loss).alias("_loss"),
             F.sum(F.when(F.col("_on_balance"), loss)).alias("_lowered"),
+            F.count("*").alias("_requests"),
         )
         .groupBy("_account")
         .agg(
             (
                 (F.first("_room") + F.sum("_loss") < 0)
                 | (F.min(F.col("_card_room") + F.col("_loss")) + F.coalesce(F.sum("_lowered"), F.lit(0)) < 0)
-            ).alias("_over")
+            ).alias("_over"),
+            F.sum("_requests").alias("_requests"),
         )
         .where("_over")
-        .select("_account")
+        .select("_account", "_requests"),
+        "contended-accounts",
     )
     refused = bounded.where("_hopeless").withColumn("status", F.lit(INSUFFICIENT))
     passed = possible.join(contended, "_account", "left_anti").withColumn("status", F.lit(OK))
-    open_requests = possible.join(contended, "_account", "left_semi").repartition("_account")
-    in_order = open_requests.sortWithinPartitions("_account", order)
-    folded = in_order.mapInArrow(_fold, in_order.withColumn("status", F.lit(OK)).schema)
-    return refused.unionByName(passed).unionByName(folded).select(*columns, "status")
+    undecided = possible.join(contended, "_account", "left_semi")
+    most = contended.agg(F.max("_requests")).first()[0] or 0
+    if most <= fold_limit or 2 * most > busiest:
+        rest = _fold_accounts(undecided, order)
+    else:
+        decided, later = _up_to_refusal(undecided, order)
+        rest = decided.unionByName(settle_in_order(later, order, fold_limit, most))
+    return refused.unionByName(passed, allowMissingColumns=True).unionByName(rest, allowMissingColumns=True).select(*columns, "status")
