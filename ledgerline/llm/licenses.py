@@ -71,20 +71,60 @@ FORMS = [
     ("{}(?: public| software)? licen[sc]e", 0.85),
     ("licen[sc]e (?:is |as )?(?:the )?{}", 0.7),
 ]
+#: Sentences that tell a license whose text does not name it: (label, words), where ... stands for up to 12 words.
+SENTENCES = [
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("agpl", "prominently offer all users interacting with it remotely through a computer network"),
+    ("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("artistic", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "neither the name of ... nor the names of ... contributors may be used to endorse or promote products derived from this software"),
+    ("bsd", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("bsl", "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("busl", "grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("cc0", "to the extent possible under law ... has waived all copyright and related or neighboring rights"),
+    ("elastic", "you may not provide the software to third parties as a hosted or managed service"),
+    ("fdl", "to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("gpl", "this program is distributed in the hope that it will be useful but without any warranty"),
+    ("hpnd", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("ijg", "this software is based in part on the work of the independent jpeg group"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("json", "the software shall be used for good not evil"),
+    ("lgpl", "this library is distributed in the hope that it will be useful but without any warranty"),
+    ("mit", "to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("ncsa", "to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("ofl", "neither the font software nor any of its individual components in original or modified versions may be sold by itself"),
+    ("openssl", "this product includes software developed by the openssl project"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("python", "psf is making python available to licensee on an as is basis"),
+    ("sspl", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("x11", "except as contained in this notice the name of ... shall not be used in advertising or otherwise to promote the sale"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+]
 #: Phrases that always count: (words, label).
 BASE = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
 #: What stands between words: ASCII characters other than digits and letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: What a text must contain for any rule to apply.
-_GATE = r"(?i)licen[sc]e|spdx|\bunder\b"
+_GATE = r"(?i)licen[sc]e|spdx|\bunder\b|software|permi|distribut|this\s+notice|hereby|third\s+parties|computer\s+network|useful\s+document"
 
 
 def rules() -> list[tuple[int, str, list[str], str, float]]:
-    """(priority, label, keywords of which a text must hold one, pattern, confidence) for every form and license."""
-    return [
+    """(priority, label, keywords of which a text must hold one, pattern, confidence).
+
+    One rule for every sentence, then one for every form and license.
+    """
+    gap = " (?:[^ ]+ ){0,12}?"
+    sentences = [(0, label, [words.split(" ... ")[0]], f"(?<= ){words.replace(' ... ', gap)}(?= )", 0.9) for label, words in SENTENCES]
+    return sentences + [
         (form, label, names, "(?<= )" + around.format("(?:" + "|".join(sorted(names, key=len, reverse=True)) + ")") + "(?= )", confidence)
-        for form, (around, confidence) in enumerate(FORMS)
+        for form, (around, confidence) in enumerate(FORMS, 1)
         for label, names in LICENSES.items()
     ]
 
