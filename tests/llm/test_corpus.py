@@ -140,6 +140,25 @@ def test_near_duplicates_in_blocks_equal_those_in_one(spark):
     assert whole == cut and {row[2] for row in whole} == {0}
 
 
+@pytest.mark.parametrize("common", [6])
+def test_only_texts_close_to_others_are_kept_as_sets(spark, monkeypatch, common):
+    """Made-up texts that share a phrase, with a table of frequencies as full as that of a large corpus."""
+    sizes = {}
+
+    def counted(df, label, write=near_duplicates.materialize):
+        written = write(df, label)
+        sizes[label] = written.count()
+        return written
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    monkeypatch.setattr(near_duplicates, "_TABLE_BITS", 2)
+    phrase = " ".join(f"common{k}" for k in range(common))
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) + " " + phrase for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " end", texts[4]])), "doc_id long, text string")
+    assert sorted(row["doc_id"] for row in stages.drop_near_duplicates(docs).collect()) == list(range(100))
+    assert 2 <= sizes["distinct-sets"] <= 10
+
+
 def test_contamination(spark, docs, empty):
     items = [(1, " ".join(LONG.split()[50:65])), (2, "Line number"), (3, "A, B"), (4, None), (5, "nowhere at all"), (3, "A, B")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
