@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -273,6 +274,18 @@ def test_languages_and_quality_on_held_out_rows(spark):
     assert all(0 <= row["quality_score"] <= 1 for row in quality.score_quality(odd, ranker).collect())
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    """Made-up texts in several groups; whichever alone holds bars, the model knows of bars."""
+    texts = ["A plain sentence about the weather. " * (1 + i % 7) if i % 2 else "BUY NOW!!! $$$ " * (1 + i % 5) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 quality")
+    last = docs.orderBy(F.xxhash64("doc_id").desc()).first()["doc_id"]
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == last, F.concat("text", F.lit("|||"))).otherwise(F.col("text")))
+    ranker = quality.learn_quality(docs, labels, 50)
+    assert ranker.centre[3] > 0
+    assert all((row["quality_score"] >= 0.3) == row["doc_id"] % 2 for row in quality.score_quality(docs, ranker).collect())
+
+
 def test_dictionaries_hold_different_texts(spark):
     docs = spark.createDataFrame([("en", text) for text in ["one", "two", "three"] for _ in range(5)], "lang string, text string")
     assert sorted(language.learn_dictionaries(docs, 3)["en"].split()) == [b"one", b"three", b"two"]
