@@ -141,7 +141,7 @@ def test_near_duplicates_in_blocks_equal_those_in_one(spark):
     assert whole == cut and {row[2] for row in whole} == {0}
 
 
-@pytest.mark.parametrize("common", [6])
+@pytest.mark.parametrize("common", [6, 24])
 def test_only_texts_close_to_others_are_kept_as_sets(spark, monkeypatch, common):
     """Made-up texts that share a phrase, with a table of frequencies as full as that of a large corpus."""
     sizes = {}
