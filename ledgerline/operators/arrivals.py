@@ -140,6 +140,8 @@ def settle_all_feeds(bank: Bank, feeds: Feeds, amount: int = CREDIT_AMOUNT) -> s
     ready = materialize(_with_credits(bank, pending, credits, amount), "requests-with-credits")
     settled = settle_in_order(ready, order="position").select(*asked, "status")
     decided = checked.where(F.col("_pre").isNotNull()).select(*asked, F.col("_pre").alias("status"))
+    is_transfer = F.col("feed") == "transfer_requests"
+    decided = settlement.with_missing_accounts(bank, decided.where(is_transfer)).unionByName(decided.where(~is_transfer))
     rest = credits.withColumn("feed", F.lit("credit_requests"))
     statuses = materialize(decided.unionByName(settled).unionByName(rest, allowMissingColumns=True), "all-statuses")
     return settlement.Settlement(statuses, settled_bank(bank, statuses, amount))
