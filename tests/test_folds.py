@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+import pyarrow as pa
+
 from ledgerline.operators import folds
 
 SCHEMA = """seq long, card_id long, _account long, _room decimal(19,4), _change decimal(19,4), _card_room decimal(19,4),
@@ -60,3 +62,14 @@ def test_few_requests_are_left_to_fold(spark, monkeypatch):
 def test_requests_that_add_room(spark, monkeypatch):
     rows = made_up_requests(3000, gain_every=3)
     assert settle(spark, monkeypatch, rows, fold_limit=50)[0] == one_by_one(rows)
+
+
+def test_a_busy_account_reaches_its_task_in_small_pieces(spark):
+    rows = made_up_requests(20_000, gain_every=3)
+    pieces = folds._packed(spark.createDataFrame(rows, SCHEMA).repartition(5), "seq").orderBy("_task", "_first").collect()
+    assert len(pieces) < 200 and sum(len(p["_rows"]) for p in pieces) < 20 * len(rows)
+    queues = {}
+    for piece in pieces:
+        queues.setdefault(piece["_task"], []).extend(pa.ipc.open_stream(piece["_rows"]).read_all()["seq"].to_pylist())
+    assert all(queue == sorted(queue) for queue in queues.values())
+    assert sorted(sum(queues.values(), [])) == [row[0] for row in rows]
