@@ -73,3 +73,10 @@ def test_a_busy_account_reaches_its_task_in_small_pieces(spark):
         queues.setdefault(piece["_task"], []).extend(pa.ipc.open_stream(piece["_rows"]).read_all()["seq"].to_pylist())
     assert all(queue == sorted(queue) for queue in queues.values())
     assert sorted(sum(queues.values(), [])) == [row[0] for row in rows]
+
+
+def test_ordinary_accounts_are_shuffled_once(spark):
+    """Bounds and joins are for busy accounts; the requests of all others travel once."""
+    requests = spark.createDataFrame(made_up_requests(500, gain_every=3), SCHEMA)
+    plan = folds.settle_in_order(requests)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in plan and "Join" not in plan
