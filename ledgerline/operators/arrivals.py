@@ -16,15 +16,17 @@ queue for the whole bank. Two facts part it into one queue for each account:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import running
 from ledgerline.functions.keys import dedupe_by_seq
 from ledgerline.functions.money import card_totals, money
-from ledgerline.functions.running import running_sums
 from ledgerline.operators import settlement
-from ledgerline.operators.folds import INSUFFICIENT, OK, settle_in_order
+from ledgerline.operators.folds import FOLD_LIMIT, INSUFFICIENT, OK, busy_accounts, settle_in_order
 from ledgerline.schema import CREDIT_AMOUNT, MONEY
 from ledgerline.sources.tables import Bank
 from ledgerline.sources.writer import materialize
@@ -45,39 +47,35 @@ class Feeds:
     arrivals: DataFrame
 
 
-def positions(arrivals: DataFrame) -> DataFrame:
-    """The first ``arrival_no`` of every request: feed, seq, position.
+def positions(arrivals: DataFrame, feed: str) -> DataFrame:
+    """The first ``arrival_no`` of every request of a feed: seq, position.
 
     Rows that name no request, or several, are left out.
     """
-    named = [F.col(column).isNotNull().cast("int") for column in SEQ_COLUMNS.values()]
-    feed = F.coalesce(*[F.when(F.col(column).isNotNull(), F.lit(name)) for name, column in SEQ_COLUMNS.items()])
-    rows = arrivals.where(sum(named[1:], named[0]) == 1).select(
-        feed.alias("feed"), F.coalesce(*SEQ_COLUMNS.values()).alias("seq"), "arrival_no"
-    )
-    return rows.groupBy("feed", "seq").agg(F.min("arrival_no").alias("position"))
+    named = [F.col(c).isNotNull() if name == feed else F.col(c).isNull() for name, c in SEQ_COLUMNS.items()]
+    rows = arrivals.where(reduce(and_, named)).select(F.col(SEQ_COLUMNS[feed]).alias("seq"), "arrival_no")
+    return rows.groupBy("seq").agg(F.min("arrival_no").alias("position"))
 
 
-def _account_states(bank: Bank) -> DataFrame:
-    """The social state that credits each account: _account, social_state_id."""
-    clients = bank.bank_clients.select(F.col("id").alias("client_id"), "social_state_id")
-    accounts = bank.accounts.select(F.col("id").alias("_account"), "client_id")
-    return accounts.join(clients, "client_id").where("social_state_id is not null").select("_account", "social_state_id")
+def _with_states(bank: Bank) -> Bank:
+    """The snapshot with the social state that credits each account, ``_state``, beside the accounts."""
+    clients = bank.bank_clients.select(F.col("id").alias("client_id"), F.col("social_state_id").alias("_state"))
+    return bank.with_tables(accounts=bank.accounts.join(clients, "client_id", "left"))
 
 
 def _openings(bank: Bank, pending: DataFrame, amount: int) -> DataFrame:
     """Social states with short accounts, and the position from which their credits pass: social_state_id, _opens.
 
-    ``_opens`` is NULL if some account stays short.
+    ``_opens`` is NULL if some account stays short. ``bank`` has the accounts' states.
     """
     totals = card_totals(bank.cards).select(F.col("account_id").alias("_account"), "cards_total")
-    accounts = bank.accounts.select(F.col("id").alias("_account"), "balance")
+    accounts = bank.accounts.select(F.col("id").alias("_account"), "balance", F.col("_state").alias("social_state_id"))
     short = accounts.join(totals, "_account").where(F.col("balance") + F.lit(amount) < F.col("cards_total"))
     ends_it = (F.col("_room") + F.col("_change") >= 0) & F.coalesce(F.col("_card_room") + F.col("_change") >= 0, F.lit(True))
-    ended = pending.where(ends_it).groupBy("_account").agg(F.min("position").alias("_ended"))
+    of_short = pending.where(F.col("_room") + F.lit(amount) < 0)
+    ended = of_short.where(ends_it).groupBy("_account").agg(F.min("position").alias("_ended"))
     return (
-        short.select("_account")
-        .join(_account_states(bank), "_account")
+        short.where("social_state_id is not null")
         .join(ended, "_account", "left")
         .groupBy("social_state_id")
         .agg(F.when(F.count("*") == F.count("_ended"), F.max("_ended")).alias("_opens"), F.lit(True).alias("_short"))
@@ -97,37 +95,38 @@ def _credit_statuses(bank: Bank, credits: DataFrame, openings: DataFrame) -> Dat
     return joined.select("seq", "position", "social_state_id", status.alias("status"))
 
 
-def _with_credits(bank: Bank, pending: DataFrame, credits: DataFrame, amount: int) -> DataFrame:
-    """Add ``_credited``: what passed credits have added to the request's account before it."""
-    requests = pending.join(_account_states(bank), "_account", "left")
-    passed = credits.where(F.col("status") == OK).select("social_state_id", "position", F.lit(1).alias("_credit"))
-    reached = requests.where("social_state_id is not null").withColumn("_credit", F.lit(0))
-    counted = running_sums(reached.unionByName(passed, allowMissingColumns=True), ["social_state_id"], "position", {"_credits": "_credit"})
-    credited = (F.col("_credits") * F.lit(amount)).cast(MONEY).alias("_credited")
-    others = requests.where("social_state_id is null").select(*pending.columns, F.lit(0).cast(MONEY).alias("_credited"))
-    return counted.where("feed is not null").select(*pending.columns, credited).unionByName(others)
-
+def _with_credits(requests: DataFrame, credits: DataFrame, amount: int) -> DataFrame:
+    """Add ``_credited``: what passed credits of ``_state`` have added to the request's account before it.
 
-def settle_all_feeds(bank: Bank, feeds: Feeds, amount: int = CREDIT_AMOUNT) -> settlement.Settlement:
-    """Settle credits, transfers and adjustments one after another in order of arrival.
+    Each state's credits are counted by blocks of positions, and each block lists its own. That is a small
+    table beside the requests, which are joined to it by block.
+    """
+    place = F.pmod("position", F.lit(running.BLOCK))
+    block = F.col("position") - place
+    passed = credits.where(F.col("status") == OK).select(
+        F.col("social_state_id").alias("_state"), block.alias("_block"), place.cast("int").alias("_at")
+    )
+    asked = requests.where("_state is not null").select("_state", block.alias("_block")).distinct()
+    blocks = passed.unionByName(asked, allowMissingColumns=True).groupBy("_state", "_block").agg(F.collect_list("_at").alias("_credits"))
+    earlier = Window.partitionBy("_state").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counted = materialize(blocks.withColumn("_before", F.coalesce(F.sum(F.size("_credits")).over(earlier), F.lit(0))), "credits-by-block")
+    here = F.size(F.filter("_credits", lambda at: at < place))
+    credited = F.coalesce((F.col("_before") + here) * F.lit(amount), F.lit(0)).cast(MONEY)
+    joined = requests.withColumn("_block", block).join(counted, ["_state", "_block"], "left")
+    return joined.select(*requests.columns, credited.alias("_credited"))
 
-    A request's position is the lowest ``arrival_no`` that names it; without one
-    it is ``not_arrived`` and changes nothing. All others have the status and
-    effect that the job of their feed gives them, each on the balances that
-    every earlier request of any feed left.
 
-    ``statuses`` has feed, seq, position and status, and what the request asked
-    for: social_state_id, account_id, card_id and amount.
-    """
-    arrived = materialize(positions(feeds.arrivals), "arrival-positions")
+def all_statuses(bank: Bank, feeds: Feeds, amount: int = CREDIT_AMOUNT) -> DataFrame:
+    """The status of every request of the three feeds, see :func:`settle_all_feeds`."""
+    bank = _with_states(bank)
 
     def placed(feed: str) -> DataFrame:
-        own = arrived.where(F.col("feed") == feed).select("seq", "position")
-        return dedupe_by_seq(getattr(feeds, feed)).drop("requested_at").join(own, "seq", "left")
+        requests = dedupe_by_seq(getattr(feeds, feed)).drop("requested_at")
+        return requests.join(positions(feeds.arrivals, feed), "seq", "left")
 
     asked = ["feed", "seq", "position", "account_id", "card_id", "amount"]
-    transfers = settlement.checked_transfers(bank, placed("transfer_requests")).withColumn("_on_balance", F.lit(False))
-    adjustments = settlement.checked_adjustments(bank, placed("balance_adjustments")).withColumnRenamed("delta", "amount")
+    transfers = settlement.checked_transfers(bank, placed("transfer_requests"), ("_state",)).withColumn("_on_balance", F.lit(False))
+    adjustments = settlement.checked_adjustments(bank, placed("balance_adjustments"), ("_state",)).withColumnRenamed("delta", "amount")
     adjustments = adjustments.withColumn("_on_balance", F.col("card_id").isNull())
     checked = materialize(
         transfers.withColumn("feed", F.lit("transfer_requests"))
@@ -137,13 +136,31 @@ def settle_all_feeds(bank: Bank, feeds: Feeds, amount: int = CREDIT_AMOUNT) -> s
     )
     pending = checked.where(F.col("_pre").isNull()).drop("_pre")
     credits = materialize(_credit_statuses(bank, placed("credit_requests"), _openings(bank, pending, amount)), "credit-statuses")
-    ready = materialize(_with_credits(bank, pending, credits, amount), "requests-with-credits")
-    settled = settle_in_order(ready, order="position").select(*asked, "status")
-    decided = checked.where(F.col("_pre").isNotNull()).select(*asked, F.col("_pre").alias("status"))
+    settled = settle_in_order(_with_credits(pending, credits, amount), order="position")
+    decided = checked.where(F.col("_pre").isNotNull()).withColumn("status", F.col("_pre"))
     is_transfer = F.col("feed") == "transfer_requests"
     decided = settlement.with_missing_accounts(bank, decided.where(is_transfer)).unionByName(decided.where(~is_transfer))
+    touched = [F.when(F.col("account_id").isNull(), F.col("_account")).alias("card_owner"), F.col("_state").alias("credited_state")]
     rest = credits.withColumn("feed", F.lit("credit_requests"))
-    statuses = materialize(decided.unionByName(settled).unionByName(rest, allowMissingColumns=True), "all-statuses")
+    return decided.select(*asked, "status", *touched).unionByName(settled.select(*asked, "status", *touched)).unionByName(
+        rest, allowMissingColumns=True
+    )
+
+
+def settle_all_feeds(bank: Bank, feeds: Feeds, amount: int = CREDIT_AMOUNT) -> settlement.Settlement:
+    """Settle credits, transfers and adjustments one after another in order of arrival.
+
+    A request's position is the lowest ``arrival_no`` that names it; without one
+    it is ``not_arrived`` and changes nothing. All others have the status and
+    effect that the job of their feed gives them, each on the balances that
+    every earlier request of any feed left.
+
+    ``statuses`` has feed, seq, position and status, and what the request asked
+    for: social_state_id, account_id, card_id and amount. For transfers and
+    adjustments, ``card_owner`` is the account of a card named without one, and
+    ``credited_state`` the social state whose credits reach the account.
+    """
+    statuses = materialize(all_statuses(bank, feeds, amount), "all-statuses")
     return settlement.Settlement(statuses, settled_bank(bank, statuses, amount))
 
 
@@ -169,34 +186,51 @@ def account_statements(bank: Bank, statuses: DataFrame, amount: int = CREDIT_AMO
     just after the request, with all credits until then.
     """
     credits = statuses.where(F.col("feed") == "credit_requests")
-    passed = statuses.where((F.col("status") == OK) & (F.col("feed") != "credit_requests")).drop("social_state_id")
-    cards = bank.cards.select(F.col("id").alias("card_id"), F.col("account_id").alias("_owner"), F.col("balance").alias("_card_balance"))
-    accounts = bank.accounts.select(F.col("id").alias("_account"), F.col("balance").alias("_balance"), F.lit(True).alias("_known"))
-    on_card = F.col("card_id").isNotNull()
-    rows = (
-        passed.join(cards, "card_id", "left")
-        .withColumn("account_id", F.when(on_card, F.col("_owner")).otherwise(F.col("account_id")))
-        .withColumns({
-            # Rows without an account or card add nothing to the sums of the id that stands in for it.
-            "_account": F.coalesce("account_id", F.lit(-1)),
-            "_card": F.coalesce("card_id", F.lit(-1)),
-            "_to_account": F.when(~on_card, F.col("amount")),
-            "_to_card": F.when(on_card, F.col("amount")),
-        })
+    passed = statuses.where((F.col("status") == OK) & (F.col("feed") != "credit_requests"))
+    account = F.coalesce("account_id", "card_owner").alias("_account")
+    rows = passed.select("position", "feed", "seq", account, "card_id", "amount", F.col("credited_state").alias("_state"))
+    # What accounts and cards held at first comes before all requests, so that sums over both are balances.
+    first = F.lit(-(2**63)).cast("long").alias("position")
+    held = bank.accounts.select(first, F.col("id").alias("_account"), F.col("balance").alias("amount")).unionByName(
+        bank.cards.select(first, F.col("account_id").alias("_account"), F.col("id").alias("card_id"), F.col("balance").alias("amount")),
+        allowMissingColumns=True,
     )
-    rows = _with_credits(bank, rows, credits, amount)
-    rows = running_sums(rows, ["_account"], "position", {"_on_account": "_to_account"})
-    rows = running_sums(rows, ["_card"], "position", {"_on_card": "_to_card"})
-    known = F.col("_known") & F.col("account_id").isNotNull()
-    after = F.when(on_card, F.col("_card_balance") + F.col("_on_card"))
-    return rows.join(accounts, "_account", "left").select(
+    moves = _with_credits(rows, credits, amount).drop("_state").unionByName(held, allowMissingColumns=True)
+    balances = _with_balances(moves, busy_accounts(rows, FOLD_LIMIT)).where("feed is not null")
+    is_card = F.col("card_id").isNotNull()
+    after = F.when(is_card & (F.col("_cards_given") > 0), F.col("_on_card"))
+    return balances.select(
         "position",
         "feed",
         "seq",
-        "account_id",
+        F.col("_account").alias("account_id"),
         "card_id",
         "amount",
         money(after - F.col("amount")).alias("card_before"),
         money(after).alias("card_after"),
-        money(F.when(known, F.col("_balance") + F.col("_on_account") + F.col("_credited"))).alias("account_money"),
+        money(F.when(F.col("_accounts_given") > 0, F.col("_on_account") + F.col("_credited"))).alias("account_money"),
     )
+
+
+def _with_balances(moves: DataFrame, busy: DataFrame) -> DataFrame:
+    """Running sums of each account and card. One task takes an account's moves, except for those of ``busy`` accounts."""
+    busy = F.broadcast(materialize(busy, "busy-accounts"))
+    sums = {
+        ("_account",): {"_on_account": "_to_account", "_accounts_given": "_account_given"},
+        ("_account", "_card"): {"_on_card": "_to_card", "_cards_given": "_card_given"},
+    }
+    is_card, is_first = F.col("card_id").isNotNull(), F.col("feed").isNull() & F.col("amount").isNotNull()
+    columns = {
+        "_card": F.coalesce("card_id", F.lit(-1)),
+        "_to_card": F.when(is_card, F.col("amount")),
+        "_to_account": F.when(~is_card, F.col("amount")),
+        "_card_given": (is_card & is_first).cast("int"),
+        "_account_given": (~is_card & is_first).cast("int"),
+    }
+    few = moves.join(busy, "_account", "left_anti").repartition("_account").withColumns(columns)
+    many = moves.join(busy, "_account", "left_semi").withColumns(columns)
+    for keys, added in sums.items():
+        upto = Window.partitionBy(*keys).orderBy("position")
+        few = few.select("*", *[F.coalesce(F.sum(value).over(upto), F.lit(0)).alias(name) for name, value in added.items()])
+        many = running.running_sums(many, list(keys), "position", added)
+    return few.unionByName(many)

@@ -63,6 +63,22 @@ def test_credits_pass_once_the_last_short_account_is_mended(spark):
     assert [found[credit, seq][0] for seq in range(1, 5)] == ["insufficient_funds", "ok", "insufficient_funds", "ok"]
 
 
+def test_statements_of_busy_accounts(spark, monkeypatch):
+    """Accounts with more requests than one task takes get the same balances, from blocks of running sums."""
+    from ledgerline.functions import running
+    from ledgerline.operators import arrivals
+
+    monkeypatch.setattr(running, "BLOCK", 8)
+    monkeypatch.setattr(arrivals, "FOLD_LIMIT", 10)
+    bank = make_bank(
+        spark, social_states=[(1, "a")], bank_clients=[(1, "x", 1)], accounts=[(1, 1, 1, d(500)), (2, 1, 1, d(50))],
+        cards=[(1, "1", 1, d(10)), (2, "2", 1, None), (3, "3", 2, d(5)), (4, "4", 9, d(7))],
+    )
+    # Made-up requests, most of them on account 1.
+    some = [("transfer_requests", 1, 1, d(3)), ("credit_requests", 1), ("balance_adjustments", 1, None, d(-2)), ("balance_adjustments", None, 2, d(1))]
+    compare(bank, made_up(spark, some * 8 + [("transfer_requests", 2, 3, d(4)), ("balance_adjustments", None, 4, d(2))]))
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_random_requests(spark, seed, monkeypatch):
     """Made-up tables whose accounts are often short, with few accounts and many requests for each."""
